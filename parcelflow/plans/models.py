@@ -194,8 +194,15 @@ class StarSchema:
     table. Build from raw feeds with :meth:`from_feeds`.
     """
 
-    def __init__(self, feeds: dict[str, DataFrame]):
+    def __init__(
+        self,
+        feeds: dict[str, DataFrame] | None = None,
+        staging: dict[str, DataFrame] | None = None,
+    ):
+        if feeds is None and staging is None:
+            raise ValueError("give raw feeds or staging tables")
         self.feeds = feeds
+        self.staging = staging or {}
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, root: str) -> "StarSchema":
@@ -216,22 +223,32 @@ class StarSchema:
     # staging
     @cached_property
     def stg_deliveries(self) -> DataFrame:
+        if "stg_deliveries" in self.staging:
+            return self.staging["stg_deliveries"]
         return stage_latest(self.processed_deliveries, "delivery_id")
 
     @cached_property
     def stg_delivery_events(self) -> DataFrame:
+        if "stg_delivery_events" in self.staging:
+            return self.staging["stg_delivery_events"]
         return stage_latest(self.processed_events, "event_id")
 
     @cached_property
     def stg_drivers(self) -> DataFrame:
+        if "stg_drivers" in self.staging:
+            return self.staging["stg_drivers"]
         return stage_latest(tr.snapshot_drivers(self.feeds["driver_feed"]), "driver_id")
 
     @cached_property
     def stg_vehicles(self) -> DataFrame:
+        if "stg_vehicles" in self.staging:
+            return self.staging["stg_vehicles"]
         return stage_latest(tr.snapshot_vehicles(self.feeds["vehicle_feed"]), "vehicle_id")
 
     @cached_property
     def stg_locations(self) -> DataFrame:
+        if "stg_locations" in self.staging:
+            return self.staging["stg_locations"]
         return stage_latest(tr.snapshot_locations(self.feeds["location_feed"]), "location_id")
 
     # dimensions

@@ -110,11 +110,15 @@ def dedupe_events(typed: DataFrame) -> DataFrame:
     The survivor is chosen before the delivery-id filter, so an event whose
     first row has a delivery id wins over a copy without one (nulls last).
     """
+    return event_survivors(typed).filter(F.col("delivery_id").isNotNull())
+
+
+def event_survivors(typed: DataFrame) -> DataFrame:
+    """One row per (batch_date, non-null event_id), before the delivery-id filter."""
     order = ["delivery_id", "event_timestamp", "event_type", "location_id", "status"]
-    deduped = keep_first_per_key(
+    return keep_first_per_key(
         typed.filter(F.col("event_id").isNotNull()), ["batch_date", "event_id"], order
     )
-    return deduped.filter(F.col("delivery_id").isNotNull())
 
 
 def dedupe_snapshot(typed: DataFrame, key: str, order: list[str]) -> DataFrame:
