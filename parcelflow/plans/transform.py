@@ -41,22 +41,22 @@ from parcelflow.schemas import (
 # ---------------------------------------------------------------- typing
 
 
-def type_deliveries(delivery_feed: DataFrame) -> DataFrame:
-    """Raw delivery text -> typed record columns, keeping ``batch_date``."""
+def type_deliveries(delivery_feed: DataFrame, keep: tuple[str, ...] = ("batch_date",)) -> DataFrame:
+    """Raw delivery text -> typed record columns, keeping the ``keep`` columns first."""
     typed = {c: parse_iso_timestamp(c) for c in DELIVERY_TIME_FIELDS}
     typed["delivery_status"] = normalize_status("delivery_status")
     typed["delivery_attempts"] = parse_int_truncated("delivery_attempts")
     typed["distance_km"] = parse_distance("distance_km")
     return delivery_feed.select(
-        "batch_date",
+        *keep,
         *[typed.get(c, F.col(c)).alias(c) for c in DELIVERY_FIELDS],
     )
 
 
-def type_events(event_feed: DataFrame) -> DataFrame:
-    """Raw event text -> typed event columns, keeping ``batch_date``."""
+def type_events(event_feed: DataFrame, keep: tuple[str, ...] = ("batch_date",)) -> DataFrame:
+    """Raw event text -> typed event columns, keeping the ``keep`` columns first."""
     return event_feed.select(
-        "batch_date",
+        *keep,
         "event_id",
         "delivery_id",
         parse_iso_timestamp("event_timestamp").alias("event_timestamp"),
