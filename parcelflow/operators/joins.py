@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,32 @@ from pyspark.sql import functions as F
 # a date and two short ids stay well under 100 MB at this bound.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Proven upper bounds on row counts, declared by the code that built a frame.
+_ROW_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def declare_row_bound(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` never holds more than ``rows`` rows (e.g. a filtered or
+    deduplicated projection of a table whose size was counted)."""
+    _ROW_BOUNDS[df] = int(rows)
+    return df
+
+
+def known_row_bound(df: DataFrame) -> int | None:
+    return _ROW_BOUNDS.get(df)
+
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound_from: DataFrame | None = None
+) -> DataFrame:
     """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The count is one cheap job over the small side. Beyond the bound the frame
-    is returned unmarked, so Spark plans a shuffle join and adaptive execution
-    can still split skewed partitions.
+    The size comes from a bound declared on ``df`` (or on ``bound_from``, the
+    frame it was projected from); without one, one cheap job counts the small
+    side. Beyond the bound the frame is returned unmarked, so Spark plans a
+    shuffle join and adaptive execution can still split skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_row_bound(bound_from if bound_from is not None else df)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

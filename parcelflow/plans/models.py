@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions import pct, r2
 from parcelflow.operators.dedupe import latest_per_key
-from parcelflow.operators.joins import broadcast_if_small
+from parcelflow.operators.joins import broadcast_if_small, declare_row_bound
 from parcelflow.plans import transform as tr
 from parcelflow.schemas import DELIVERY_COLUMNS, EVENT_COLUMNS
 from parcelflow.sources.feeds import read_feeds
@@ -91,9 +91,9 @@ def fact_delivery(
     checked size allows, so hot keys (the pool driver, the central hub) never
     concentrate fact rows in one shuffle partition.
     """
-    d = broadcast_if_small(dim_driver_df.select(F.col("driver_id").alias("_dim_driver_id")))
-    v = broadcast_if_small(dim_vehicle_df.select(F.col("vehicle_id").alias("_dim_vehicle_id")))
-    locs = broadcast_if_small(dim_location_df.select(F.col("location_id").alias("_loc")))
+    d = broadcast_if_small(dim_driver_df.select(F.col("driver_id").alias("_dim_driver_id")), bound_from=dim_driver_df)
+    v = broadcast_if_small(dim_vehicle_df.select(F.col("vehicle_id").alias("_dim_vehicle_id")), bound_from=dim_vehicle_df)
+    locs = broadcast_if_small(dim_location_df.select(F.col("location_id").alias("_loc")), bound_from=dim_location_df)
     f = stg_deliveries
     f = f.join(d, f["driver_id"] == d["_dim_driver_id"], "left")
     f = f.join(v, f["vehicle_id"] == v["_dim_vehicle_id"], "left")
@@ -158,7 +158,7 @@ def logistics_daily_metrics(fact: DataFrame) -> DataFrame:
 def with_dropoff_zone(fact: DataFrame, dim_location_df: DataFrame) -> DataFrame:
     """Fact rows left-joined to the drop-off location's zone (unknown -> NULL zone)."""
     loc = broadcast_if_small(
-        dim_location_df.select(F.col("location_id").alias("_zone_loc"), F.col("zone"))
+        dim_location_df.select(F.col("location_id").alias("_zone_loc"), F.col("zone")), bound_from=dim_location_df
     )
     joined = fact.join(loc, fact["delivery_location_id"] == loc["_zone_loc"], "left")
     return joined.drop("_zone_loc")
@@ -208,12 +208,23 @@ class StarSchema:
     def from_feeds(cls, spark: SparkSession, root: str) -> "StarSchema":
         return cls(read_feeds(spark, root))
 
+    @cached_property
+    def snapshot_rows(self) -> int:
+        """Raw rows of the three snapshot feeds (one cheap job), or of the staged
+        snapshots: an upper bound on every dimension and reference key table."""
+        if self.feeds is not None and not self.staging:
+            parts = [self.feeds[n].select(F.lit(1).alias("x")) for n in ("driver_feed", "vehicle_feed", "location_feed")]
+        else:
+            parts = [self.staging[n].select(F.lit(1).alias("x")) for n in ("stg_drivers", "stg_vehicles", "stg_locations")]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2]).count()
+
     # processed batches
     @cached_property
     def processed_deliveries(self) -> DataFrame:
         f = self.feeds
         return tr.transform_deliveries(
-            f["delivery_feed"], f["driver_feed"], f["vehicle_feed"], f["location_feed"]
+            f["delivery_feed"], f["driver_feed"], f["vehicle_feed"], f["location_feed"],
+            snapshot_rows=self.snapshot_rows,
         )
 
     @cached_property
@@ -254,15 +265,15 @@ class StarSchema:
     # dimensions
     @cached_property
     def dim_driver(self) -> DataFrame:
-        return dim_driver(self.stg_drivers)
+        return declare_row_bound(dim_driver(self.stg_drivers), self.snapshot_rows)
 
     @cached_property
     def dim_vehicle(self) -> DataFrame:
-        return dim_vehicle(self.stg_vehicles)
+        return declare_row_bound(dim_vehicle(self.stg_vehicles), self.snapshot_rows)
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dim_location(self.stg_locations)
+        return declare_row_bound(dim_location(self.stg_locations), self.snapshot_rows)
 
     @cached_property
     def dim_date(self) -> DataFrame:

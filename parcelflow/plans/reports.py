@@ -30,7 +30,7 @@ def zone_delay_ranking(delay_summary: DataFrame) -> DataFrame:
 
 def driver_performance(fact: DataFrame, dim_driver_df: DataFrame) -> DataFrame:
     """Per known driver: counts, late rate and rounded averages; idle drivers absent."""
-    drivers = broadcast_if_small(dim_driver_df.select("driver_id", "name", "region"))
+    drivers = broadcast_if_small(dim_driver_df.select("driver_id", "name", "region"), bound_from=dim_driver_df)
     joined = fact.join(drivers, "driver_id", "inner")
     out = joined.groupBy("driver_id", "name", "region").agg(
         F.count("delivery_id").alias("total_deliveries"),
@@ -56,7 +56,9 @@ def driver_performance(fact: DataFrame, dim_driver_df: DataFrame) -> DataFrame:
 
 def vehicle_workload(fact: DataFrame, dim_vehicle_df: DataFrame) -> DataFrame:
     """Per known vehicle: volume, total and average distance, attempts and lateness."""
-    vehicles = broadcast_if_small(dim_vehicle_df.select("vehicle_id", "vehicle_type", "capacity_kg"))
+    vehicles = broadcast_if_small(
+        dim_vehicle_df.select("vehicle_id", "vehicle_type", "capacity_kg"), bound_from=dim_vehicle_df
+    )
     joined = fact.join(vehicles, "vehicle_id", "inner")
     out = joined.groupBy("vehicle_id", "vehicle_type", "capacity_kg").agg(
         F.count("delivery_id").alias("total_deliveries"),
@@ -78,7 +80,7 @@ def vehicle_workload(fact: DataFrame, dim_vehicle_df: DataFrame) -> DataFrame:
 
 def failed_deliveries(fact: DataFrame, dim_location_df: DataFrame) -> DataFrame:
     """Failed deliveries with pickup and drop-off city and zone, worst first."""
-    locs = broadcast_if_small(dim_location_df.select("location_id", "city", "zone"))
+    locs = broadcast_if_small(dim_location_df.select("location_id", "city", "zone"), bound_from=dim_location_df)
     failed = fact.filter(F.col("delivery_status") == "FAILED")
     p = locs.select(F.col("location_id").alias("_p"), F.col("city").alias("pickup_city"), F.col("zone").alias("pickup_zone"))
     d = locs.select(F.col("location_id").alias("_d"), F.col("city").alias("delivery_city"), F.col("zone").alias("delivery_zone"))

@@ -29,7 +29,7 @@ from parcelflow.functions import (
     parse_iso_timestamp,
 )
 from parcelflow.operators.dedupe import keep_first_per_key
-from parcelflow.operators.joins import broadcast_if_small
+from parcelflow.operators.joins import broadcast_if_small, declare_row_bound
 from parcelflow.schemas import (
     DELIVERY_COLUMNS,
     DELIVERY_FIELDS,
@@ -209,9 +209,16 @@ def transform_deliveries(
     driver_feed: DataFrame,
     vehicle_feed: DataFrame,
     location_feed: DataFrame,
+    snapshot_rows: int | None = None,
 ) -> DataFrame:
-    """Processed deliveries of every batch: ``batch_date`` then the 19 fact columns."""
+    """Processed deliveries of every batch: ``batch_date`` then the 19 fact columns.
+
+    ``snapshot_rows``, the number of raw snapshot rows when already counted,
+    bounds the reference key table and spares counting it again.
+    """
     keys = snapshot_keys(driver_feed, vehicle_feed, location_feed)
+    if snapshot_rows is not None:
+        declare_row_bound(keys, snapshot_rows)
     valid = filter_valid_references(deduped_deliveries(delivery_feed), keys)
     return enrich_deliveries(valid).select("batch_date", *DELIVERY_COLUMNS)
 
