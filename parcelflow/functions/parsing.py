@@ -18,6 +18,8 @@ ISO_TIMESTAMP_PATTERN = (
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # Plain decimal number text, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Characters taken as surrounding white space around numbers.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: str | Column) -> Column:
@@ -32,23 +34,19 @@ def parse_iso_timestamp(c: str | Column) -> Column:
     NULL. The result does not depend on the session time zone.
     """
     s = _col(c)
-    date_part = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 1)
-    time_part = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 2)
-    frac_part = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 3)
-    zone_part = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 4)
+    # Once the anchored pattern matches, every part sits at a fixed place:
+    # date in 1-10, time in 12-19, then an optional fraction and zone.
+    rest = F.substring(s, 20, 64)
+    has_offset = (F.length(rest) >= 6) & F.substring(rest, -6, 1).isin("+", "-")
+    zone = F.when(rest.endswith("Z"), F.lit("Z")).when(has_offset, F.substring(rest, -6, 6)).otherwise(F.lit(""))
+    frac = F.substring(rest, 1, F.length(rest) - F.length(zone))
     # Microsecond precision: a longer fraction is cut, never rounded up.
-    text = F.concat(date_part, F.lit(" "), time_part, F.substring(frac_part, 1, 7))
+    text = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8), F.substring(frac, 1, 7))
     ntz = F.when(s.rlike(ISO_TIMESTAMP_PATTERN), text).try_cast("timestamp_ntz")
-    sign = F.when(F.substring(zone_part, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_seconds = F.when(
-        (zone_part == "") | (zone_part == "Z"), F.lit(0)
-    ).otherwise(
-        sign
-        * (
-            F.substring(zone_part, 2, 2).cast("int") * 3600
-            + F.substring(zone_part, 5, 2).cast("int") * 60
-        )
-    )
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_seconds = F.when(F.length(zone) == 6, sign * (
+        F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60
+    )).otherwise(F.lit(0))
     return F.timestamp_add("SECOND", -offset_seconds, ntz)
 
 
@@ -60,7 +58,7 @@ def parse_iso_date(c: str | Column) -> Column:
 
 def parse_number(c: str | Column) -> Column:
     """Decimal number text (surrounding white space ignored) -> double, else NULL."""
-    s = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    s = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(s.rlike(NUMBER_PATTERN), s).try_cast("double")
 
 
