@@ -23,6 +23,12 @@ from parcelflow.plans import transform as tr
 from parcelflow.plans.quality import data_quality_suite
 from parcelflow.schemas import STAGING_TABLES
 from parcelflow.sources.feeds import read_feeds
+from parcelflow.sources.landing import (
+    allow_repeated_json_keys,
+    audit_envelopes,
+    feeds_from_envelopes,
+    require_valid_envelopes,
+)
 from parcelflow.sources.tables import Warehouse, new_run_folder, read_batch, write_batch
 
 # Processed dataset -> (staging table, key column, feed table it comes from).
@@ -190,7 +196,26 @@ def run_batch(
     }
 
 
-def _as_date(value):
+def run_batch_from_landing(
+    spark: SparkSession,
+    landed: DataFrame,
+    batch_date,
+    wh: Warehouse,
+    datasets: Sequence[str] | None = None,
+) -> dict:
+    """Validate one date's envelopes in the landing zone, then run the batch from them.
+
+    Every expected envelope of the date is audited first; any failure stops
+    the date before transform (after the full audit is known).
+    """
+    allow_repeated_json_keys(spark)
+    day = str(_as_date(batch_date))
+    audit = audit_envelopes(landed.filter(F.col("path").contains(f"/{day}/")))
+    require_valid_envelopes(audit)
+    return run_batch(spark, feeds_from_envelopes(landed, audit), batch_date, wh, datasets=datasets)
+
+
+def _as_date(value) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
 
 
@@ -253,14 +278,18 @@ def restart_after_stop_job(spark: SparkSession, root: str, stop_date_index: int
     )
 
 
+def stage_all_batches(wh: Warehouse, staged: md.StarSchema) -> Warehouse:
+    """Publish the five staging tables as loaded from every batch at once (written concurrently)."""
+    frames = {name: getattr(staged, name) for name in STAGING_TABLES}
+    _in_parallel({name: (lambda n=name: wh.replace(n, frames[n])) for name in frames})
+    return wh
+
+
 def build_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage every batch at once, rebuild the thirteen models and list them with row counts."""
     feeds = read_feeds(spark, root)
     wh = Warehouse(spark, new_run_folder(spark, "star-schema"))
-    staged = md.StarSchema(feeds)
-    for name in STAGING_TABLES:
-        wh.replace(name, getattr(staged, name))
-    tables = build_models(wh)
+    tables = build_models(stage_all_batches(wh, md.StarSchema(feeds)))
     order = list(STAGING_TABLES) + [n for n, _ in MODEL_BUILDERS]
     parts = [tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(i).alias("build_order"), F.lit(n).alias("model"), "row_count") for i, n in enumerate(order, 1)]
@@ -274,7 +303,4 @@ def data_quality_suite_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """The quality report over freshly materialised models (the production path)."""
     feeds = read_feeds(spark, root)
     wh = Warehouse(spark, new_run_folder(spark, "quality"))
-    staged = md.StarSchema(feeds)
-    for name in STAGING_TABLES:
-        wh.replace(name, getattr(staged, name))
-    return data_quality_suite(build_models(wh))
+    return data_quality_suite(build_models(stage_all_batches(wh, md.StarSchema(feeds))))

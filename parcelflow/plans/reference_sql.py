@@ -263,3 +263,227 @@ FROM (
   FROM fact_delivery WHERE driver_id IS NOT NULL AND scheduled_pickup_time IS NOT NULL
   WINDOW w AS (PARTITION BY driver_id, delivery_day ORDER BY scheduled_pickup_time, delivery_id)) t
 """
+
+
+# ---------------------------------------------------------------- data tests
+
+_NOT_NULL = [
+    ("stg_deliveries", "delivery_id", "delivery_id"),
+    ("stg_deliveries", "delivery_status", "delivery_id"),
+    ("stg_delivery_events", "event_id", "event_id"),
+    ("stg_delivery_events", "delivery_id", "event_id"),
+    ("stg_drivers", "driver_id", "driver_id"),
+    ("stg_vehicles", "vehicle_id", "vehicle_id"),
+    ("stg_locations", "location_id", "location_id"),
+    ("fact_delivery", "delivery_id", "delivery_id"),
+    ("fact_delivery_event", "event_id", "event_id"),
+    ("fact_delivery_event", "delivery_id", "event_id"),
+    ("dim_driver", "driver_id", "driver_id"),
+    ("dim_vehicle", "vehicle_id", "vehicle_id"),
+    ("dim_location", "location_id", "location_id"),
+]
+_UNIQUE = [
+    ("stg_deliveries", "delivery_id"), ("stg_delivery_events", "event_id"), ("stg_drivers", "driver_id"),
+    ("stg_vehicles", "vehicle_id"), ("stg_locations", "location_id"), ("fact_delivery", "delivery_id"),
+    ("fact_delivery_event", "event_id"), ("dim_driver", "driver_id"), ("dim_vehicle", "vehicle_id"),
+    ("dim_location", "location_id"),
+]
+_RELATIONSHIPS = [
+    ("fact_delivery", "driver_id", "delivery_id", "dim_driver", "driver_id"),
+    ("fact_delivery", "vehicle_id", "delivery_id", "dim_vehicle", "vehicle_id"),
+    ("fact_delivery", "pickup_location_id", "delivery_id", "dim_location", "location_id"),
+    ("fact_delivery", "delivery_location_id", "delivery_id", "dim_location", "location_id"),
+    ("stg_delivery_events", "delivery_id", "event_id", "stg_deliveries", "delivery_id"),
+    ("fact_delivery_event", "delivery_id", "event_id", "fact_delivery", "delivery_id"),
+]
+_STATUSES = "'ASSIGNED', 'PICKED_UP', 'IN_TRANSIT', 'OUT_FOR_DELIVERY', 'DELIVERED', 'FAILED', 'CANCELLED', 'RETURNED'"
+
+CHECK_NOT_NULL_KEYS = "\nUNION ALL\n".join(
+    f"SELECT 'not_null_{m}_{c}' AS test_name, "
+    f"{'CAST(NULL AS VARCHAR)' if c == k else k} AS row_key, count(*) AS n_records "
+    f"FROM {m} WHERE {c} IS NULL GROUP BY 1, 2"
+    for m, c, k in _NOT_NULL
+)
+
+CHECK_UNIQUE_KEYS = "\nUNION ALL\n".join(
+    f"SELECT 'unique_{m}_{c}' AS test_name, {c} AS unique_field, count(*) AS n_records "
+    f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in _UNIQUE
+)
+
+CHECK_ACCEPTED_STATUS = f"""
+SELECT delivery_status AS value_field, count(*) AS n_records FROM stg_deliveries
+WHERE delivery_status IS NOT NULL AND delivery_status NOT IN ({_STATUSES}) GROUP BY 1
+"""
+
+CHECK_RELATIONSHIPS = "\nUNION ALL\n".join(
+    f"SELECT 'relationships_{c}_{col}' AS test_name, x.{ck} AS child_key, x.{col} AS from_field, "
+    f"count(*) AS n_records FROM {c} x WHERE x.{col} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pk} = x.{col}) GROUP BY 1, 2, 3"
+    for c, col, ck, p, pk in _RELATIONSHIPS
+)
+
+CHECK_NON_NEGATIVE_DISTANCE = "SELECT delivery_id, distance_km FROM fact_delivery WHERE distance_km < 0"
+CHECK_VALID_ATTEMPTS = "SELECT delivery_id, delivery_attempts FROM fact_delivery WHERE delivery_attempts < 1"
+CHECK_LATE_FLAG = """
+SELECT delivery_id, delay_minutes, is_late FROM fact_delivery
+WHERE actual_delivery_time IS NOT NULL AND is_late != (delay_minutes > 15)
+"""
+CHECK_LATE_RATE_RANGE = """
+SELECT delivery_day, late_delivery_rate_pct FROM logistics_daily_metrics
+WHERE late_delivery_rate_pct < 0 OR late_delivery_rate_pct > 100
+"""
+
+_SUITE_PARTS = (
+    [f"SELECT 'not_null_{m}_{c}' AS test_name, count(*) AS failures FROM {m} WHERE {c} IS NULL"
+     for m, c, _ in _NOT_NULL]
+    + [f"SELECT 'unique_{m}_{c}', count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL "
+       f"GROUP BY {c} HAVING count(*) > 1) d" for m, c in _UNIQUE]
+    + [f"SELECT 'accepted_values_stg_deliveries_delivery_status', count(DISTINCT delivery_status) "
+       f"FROM stg_deliveries WHERE delivery_status NOT IN ({_STATUSES})"]
+    + [f"SELECT 'relationships_{c}_{col}', count(*) FROM {c} x WHERE x.{col} IS NOT NULL "
+       f"AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pk} = x.{col})" for c, col, _, p, pk in _RELATIONSHIPS]
+    + [f"SELECT 'fact_delivery_non_negative_distance', count(*) FROM ({CHECK_NON_NEGATIVE_DISTANCE}) a",
+       f"SELECT 'fact_delivery_valid_attempts', count(*) FROM ({CHECK_VALID_ATTEMPTS}) a",
+       f"SELECT 'fact_delivery_late_flag_consistency', count(*) FROM ({CHECK_LATE_FLAG}) a",
+       f"SELECT 'mart_late_rate_valid', count(*) FROM ({CHECK_LATE_RATE_RANGE}) a"]
+)
+DATA_QUALITY_SUITE = (
+    "SELECT test_name, CAST(failures AS BIGINT) AS failures, failures > 0 AS should_warn, "
+    "failures > 0 AS should_error FROM (\n" + "\nUNION ALL\n".join(_SUITE_PARTS) + "\n) s"
+)
+
+
+# ---------------------------------------------------------------- per-batch audits
+
+_METRICS = ["raw_drivers", "raw_vehicles", "raw_locations", "raw_deliveries", "raw_events", "deduped_deliveries",
+            "dropped_by_references", "processed_deliveries", "deduped_events", "dropped_orphan_events",
+            "processed_events"]
+
+BATCH_ROW_AUDIT = f"""
+SELECT d.batch_date, m.metric, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM (SELECT batch_date FROM delivery_feed UNION SELECT batch_date FROM event_feed
+      UNION SELECT batch_date FROM driver_feed UNION SELECT batch_date FROM vehicle_feed
+      UNION SELECT batch_date FROM location_feed) d
+CROSS JOIN (VALUES {", ".join(f"('{m}')" for m in _METRICS)}) m(metric)
+LEFT JOIN (
+  SELECT batch_date, 'raw_drivers' AS metric, count(*) AS n FROM driver_feed GROUP BY 1
+  UNION ALL SELECT batch_date, 'raw_vehicles', count(*) FROM vehicle_feed GROUP BY 1
+  UNION ALL SELECT batch_date, 'raw_locations', count(*) FROM location_feed GROUP BY 1
+  UNION ALL SELECT batch_date, 'raw_deliveries', count(*) FROM delivery_feed GROUP BY 1
+  UNION ALL SELECT batch_date, 'raw_events', count(*) FROM event_feed GROUP BY 1
+  UNION ALL SELECT batch_date, 'deduped_deliveries', count(*) FROM deduped_deliveries GROUP BY 1
+  UNION ALL SELECT batch_date, 'processed_deliveries', count(*) FROM processed_deliveries GROUP BY 1
+  UNION ALL SELECT x.batch_date, 'dropped_by_references',
+    count(*) - (SELECT count(*) FROM processed_deliveries p WHERE p.batch_date = x.batch_date)
+    FROM deduped_deliveries x GROUP BY 1
+  UNION ALL SELECT batch_date, 'deduped_events', count(*) FROM deduped_events GROUP BY 1
+  UNION ALL SELECT batch_date, 'processed_events', count(*) FROM processed_events GROUP BY 1
+  UNION ALL SELECT x.batch_date, 'dropped_orphan_events',
+    count(*) - (SELECT count(*) FROM processed_events p WHERE p.batch_date = x.batch_date)
+    FROM deduped_events x GROUP BY 1
+) c ON c.batch_date = d.batch_date AND c.metric = m.metric
+"""
+
+DROPPED_DELIVERY_REPORT = """
+SELECT * FROM (
+  SELECT d.batch_date, d.delivery_id,
+    NOT EXISTS (SELECT 1 FROM driver_feed s WHERE s.batch_date = d.batch_date AND s.driver_id = d.driver_id) AS driver_missing,
+    NOT EXISTS (SELECT 1 FROM vehicle_feed s WHERE s.batch_date = d.batch_date AND s.vehicle_id = d.vehicle_id) AS vehicle_missing,
+    NOT EXISTS (SELECT 1 FROM location_feed s WHERE s.batch_date = d.batch_date AND s.location_id = d.pickup_location_id) AS pickup_missing,
+    NOT EXISTS (SELECT 1 FROM location_feed s WHERE s.batch_date = d.batch_date AND s.location_id = d.delivery_location_id) AS dropoff_missing
+  FROM deduped_deliveries d) t
+WHERE driver_missing OR vehicle_missing OR pickup_missing OR dropoff_missing
+"""
+
+_EVENT_SURVIVORS = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_date, event_id ORDER BY delivery_id NULLS LAST,
+    event_timestamp NULLS LAST, event_type NULLS LAST, location_id NULLS LAST, status NULLS LAST) AS rn
+  FROM typed_events WHERE event_id IS NOT NULL) t WHERE rn = 1
+"""
+
+DROPPED_EVENT_REPORT = f"""
+SELECT batch_date, event_id, delivery_id, 'null_event_id' AS reason FROM typed_events WHERE event_id IS NULL
+UNION ALL
+SELECT batch_date, event_id, delivery_id, 'null_delivery_id' FROM ({_EVENT_SURVIVORS}) s WHERE delivery_id IS NULL
+UNION ALL
+SELECT s.batch_date, s.event_id, s.delivery_id,
+  CASE WHEN EXISTS (SELECT 1 FROM processed_deliveries p WHERE p.delivery_id = s.delivery_id
+                    AND p.batch_date < s.batch_date) THEN 'earlier_batch' ELSE 'unknown_delivery' END
+FROM ({_EVENT_SURVIVORS}) s
+WHERE s.delivery_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM processed_deliveries p WHERE p.batch_date = s.batch_date AND p.delivery_id = s.delivery_id)
+"""
+
+LATE_ARRIVING_RECORDS = """
+SELECT feed, batch_date, CAST(lag_days AS INTEGER) AS lag_days, count(*) AS n_records FROM (
+  SELECT 'deliveries' AS feed, batch_date, batch_date - CAST(scheduled_pickup_time AS DATE) AS lag_days FROM typed_deliveries
+  UNION ALL
+  SELECT 'events', batch_date, batch_date - CAST(event_timestamp AS DATE) FROM typed_events) t
+WHERE lag_days > 0 GROUP BY 1, 2, 3
+"""
+
+DELIVERY_CORRECTIONS_HISTORY = """
+SELECT delivery_id, batch_date, CAST(version AS INTEGER) AS version, delivery_status, prev_status,
+  delivery_attempts, changed FROM (
+  SELECT delivery_id, batch_date, delivery_status, delivery_attempts,
+    row_number() OVER w AS version, count(*) OVER (PARTITION BY delivery_id) AS n,
+    lag(delivery_status) OVER w AS prev_status,
+    CASE WHEN row_number() OVER w = 1 THEN false ELSE
+      (delivery_status IS DISTINCT FROM lag(delivery_status) OVER w)
+      OR (delivery_attempts IS DISTINCT FROM lag(delivery_attempts) OVER w)
+      OR (actual_delivery_time IS DISTINCT FROM lag(actual_delivery_time) OVER w) END AS changed
+  FROM processed_deliveries WINDOW w AS (PARTITION BY delivery_id ORDER BY batch_date)) t
+WHERE n >= 2
+"""
+
+DRIVER_HISTORY = """
+SELECT driver_id, name, hire_date, region, batch_date AS valid_from,
+  CAST(lead(batch_date) OVER v - 1 AS DATE) AS valid_to, lead(batch_date) OVER v IS NULL AS is_current
+FROM (
+  SELECT *, row_number() OVER w = 1
+    OR (name IS DISTINCT FROM lag(name) OVER w) OR (hire_date IS DISTINCT FROM lag(hire_date) OVER w)
+    OR (region IS DISTINCT FROM lag(region) OVER w) AS is_new
+  FROM (
+    SELECT * FROM (
+      SELECT batch_date, driver_id, name, hire_date, region,
+        row_number() OVER (PARTITION BY batch_date, driver_id ORDER BY name NULLS LAST, hire_date NULLS LAST,
+                           region NULLS LAST) AS rn
+      FROM driver_feed WHERE driver_id IS NOT NULL) a WHERE rn = 1) daily
+  WINDOW w AS (PARTITION BY driver_id ORDER BY batch_date)) t
+WHERE is_new
+WINDOW v AS (PARTITION BY driver_id ORDER BY batch_date)
+"""
+
+_SNAPSHOTS = {
+    "drivers": """SELECT batch_date, driver_id AS id, ROW(name, hd, region) AS vals FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_date, driver_id ORDER BY name NULLS LAST,
+          hd NULLS LAST, region NULLS LAST) AS rn FROM (SELECT batch_date, driver_id, name,
+          CASE WHEN regexp_full_match(hire_date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(hire_date AS DATE) END AS hd,
+          region FROM driver_feed WHERE driver_id IS NOT NULL) s) t WHERE rn = 1""",
+    "vehicles": """SELECT batch_date, vehicle_id AS id, ROW(type, cap) AS vals FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_date, vehicle_id ORDER BY type NULLS LAST,
+          capacity_kg NULLS LAST) AS rn FROM (SELECT batch_date, vehicle_id, type, capacity_kg,
+          CAST(trunc(CASE WHEN regexp_full_match(trim(capacity_kg, E' \\t\\n\\r'), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+            THEN TRY_CAST(trim(capacity_kg, E' \\t\\n\\r') AS DOUBLE) END) AS BIGINT) AS cap
+          FROM vehicle_feed WHERE vehicle_id IS NOT NULL) s) t WHERE rn = 1""",
+    "locations": """SELECT batch_date, location_id AS id, ROW(city, zone, latitude, longitude) AS vals FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_date, location_id ORDER BY city NULLS LAST,
+          zone NULLS LAST, latitude NULLS LAST, longitude NULLS LAST) AS rn
+        FROM location_feed WHERE location_id IS NOT NULL) t WHERE rn = 1""",
+}
+
+SNAPSHOT_DRIFT = "\nUNION ALL\n".join(
+    f"""SELECT '{dim}' AS dimension, coalesce(c.batch_date, p.batch_date) AS batch_date,
+  count(*) FILTER (WHERE p.id IS NULL) AS added, count(*) FILTER (WHERE c.id IS NULL) AS dropped,
+  count(*) FILTER (WHERE c.id IS NOT NULL AND p.id IS NOT NULL AND c.vals IS DISTINCT FROM p.vals) AS changed
+FROM (SELECT s.* FROM ({sql}) s JOIN (SELECT batch_date, lag(batch_date) OVER (ORDER BY batch_date) AS prev
+      FROM (SELECT DISTINCT batch_date FROM ({sql}) q) x) d ON s.batch_date = d.batch_date WHERE d.prev IS NOT NULL) c
+FULL OUTER JOIN (
+  SELECT d.batch_date, s.id, s.vals FROM ({sql}) s JOIN (SELECT batch_date, lag(batch_date) OVER (ORDER BY batch_date) AS prev
+      FROM (SELECT DISTINCT batch_date FROM ({sql}) q) x) d ON s.batch_date = d.prev) p
+  ON c.batch_date = p.batch_date AND c.id = p.id
+GROUP BY 2"""
+    for dim, sql in _SNAPSHOTS.items()
+)
