@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions import iso_week_year, minutes_between, pct, r2
+from parcelflow.functions import epoch_seconds, iso_week_year, minutes_between, pct, r2
 from parcelflow.operators.joins import broadcast_if_small
+from parcelflow.operators.sequences import previous_in_order
 from parcelflow.plans.models import StarSchema
 from parcelflow.plans.reports import driver_performance
 from parcelflow.schemas import LATE_THRESHOLD_MINUTES, LIFECYCLE_RANK, TERMINAL_STATUSES
@@ -150,23 +151,26 @@ def late_rate_moving_average(fact: DataFrame, calendar: DataFrame, days: int = 7
     )
 
 
-def driver_route_chains(fact: DataFrame) -> DataFrame:
-    """Each driver's deliveries per day in scheduled order, flagging chained stops."""
+def driver_route_chains(fact: DataFrame, slot_minutes: int = 15) -> DataFrame:
+    """Each driver's deliveries per day in scheduled order, flagging chained stops.
+
+    The ordering is split into ``slot_minutes`` slots of the scheduled pickup,
+    so the pool driver's busy day is spread over many tasks.
+    """
     rows = fact.filter(F.col("driver_id").isNotNull() & F.col("scheduled_pickup_time").isNotNull())
-    w = Window.partitionBy("driver_id", "delivery_day").orderBy("scheduled_pickup_time", "delivery_id")
-    prev_drop = F.lag("delivery_location_id").over(w)
-    prev_sched = F.lag("scheduled_delivery_time").over(w)
-    out = rows.select(
+    slot = F.floor(epoch_seconds("scheduled_pickup_time") / F.lit(60 * slot_minutes))
+    seq = previous_in_order(
+        rows, ["driver_id", "delivery_day"], ["scheduled_pickup_time", "delivery_id"], slot,
+        ["delivery_location_id", "scheduled_delivery_time"],
+    )
+    later = F.col("position") > 1
+    return seq.select(
         "driver_id", "delivery_day",
-        F.row_number().over(w).cast("int").alias("stop_no"),
+        F.col("position").cast("int").alias("stop_no"),
         "delivery_id",
-        prev_drop.alias("prev_delivery_location_id"),
-        F.when(F.row_number().over(w) > 1, prev_drop == F.col("pickup_location_id")).alias("_chained"),
-        F.when(F.row_number().over(w) > 1, minutes_between(prev_sched, F.col("scheduled_pickup_time"))).alias("gap_minutes"),
-    )
-    return out.select(
-        "driver_id", "delivery_day", "stop_no", "delivery_id", "prev_delivery_location_id",
-        F.coalesce(F.col("_chained"), F.lit(False)).alias("chained"), "gap_minutes",
+        "prev_delivery_location_id",
+        F.coalesce(later & (F.col("prev_delivery_location_id") == F.col("pickup_location_id")), F.lit(False)).alias("chained"),
+        F.when(later, minutes_between("prev_scheduled_delivery_time", "scheduled_pickup_time")).alias("gap_minutes"),
     )
 
 
@@ -219,46 +223,48 @@ def _status_changes(fact_event: DataFrame) -> DataFrame:
     )
 
 
+def _in_time_order(events: DataFrame, carry: list[str]) -> DataFrame:
+    """Events of each delivery in (event_timestamp, event_id) order with their predecessor's values."""
+    hour = F.floor(epoch_seconds("event_timestamp") / F.lit(3600))
+    return previous_in_order(events, ["delivery_id"], ["event_timestamp", "event_id"], hour, carry)
+
+
 def event_sequence_violations(fact_event: DataFrame) -> DataFrame:
     """Status changes whose lifecycle rank is below that of the change just before."""
-    ranked = _status_changes(fact_event).withColumn("_rank", _status_rank()).filter(F.col("_rank").isNotNull())
-    w = Window.partitionBy("delivery_id").orderBy("event_timestamp", "event_id")
-    seq = ranked.select(
-        "delivery_id", "event_id", "event_timestamp", "status", "_rank",
-        F.lag("status").over(w).alias("prev_status"),
-        F.lag("_rank").over(w).alias("_prev_rank"),
+    ranked = _status_changes(fact_event).withColumn("lifecycle_rank", _status_rank()).filter(
+        F.col("lifecycle_rank").isNotNull()
     )
-    return seq.filter(F.col("_rank") < F.col("_prev_rank")).select(
+    seq = _in_time_order(ranked, ["status", "lifecycle_rank"])
+    return seq.filter(F.col("lifecycle_rank") < F.col("prev_lifecycle_rank")).select(
         "delivery_id", "event_id", "event_timestamp", "prev_status", "status"
     )
 
 
 def status_transition_counts(fact_event: DataFrame) -> DataFrame:
     """Count of consecutive (previous status, status) pairs along each delivery."""
-    w = Window.partitionBy("delivery_id").orderBy("event_timestamp", "event_id")
-    pairs = _status_changes(fact_event).select(
-        F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-        F.row_number().over(w).alias("_n"),
-    ).filter(F.col("_n") > 1)
+    seq = _in_time_order(_status_changes(fact_event), ["status"])
+    pairs = seq.filter(F.col("position") > 1).select(
+        F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")
+    )
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n_transitions"))
 
 
 def event_gaps_per_delivery(fact_event: DataFrame) -> DataFrame:
-    """Per delivery: longest silence between events and events out of id order in time."""
+    """Per delivery: longest silence between events and events out of id order in time.
+
+    Gaps follow time order (split into hourly slots); the out-of-order count
+    follows event-id order within each delivery.
+    """
     rows = _dated_events(fact_event)
-    by_time = Window.partitionBy("delivery_id").orderBy("event_timestamp", "event_id")
+    gaps = _in_time_order(rows, ["event_timestamp"]).select(
+        "delivery_id", _exact_minutes(F.col("prev_event_timestamp"), F.col("event_timestamp")).alias("_gap")
+    ).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_events"), F.max("_gap").alias("max_gap_minutes"))
     by_id = Window.partitionBy("delivery_id").orderBy("event_id", "event_timestamp")
-    seq = rows.select(
-        "delivery_id",
-        _exact_minutes(F.lag("event_timestamp").over(by_time), F.col("event_timestamp")).alias("_gap"),
-        (F.col("event_timestamp") < F.lag("event_timestamp").over(by_id)).alias("_back"),
-    )
-    out = seq.groupBy("delivery_id").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.max("_gap").alias("max_gap_minutes"),
-        F.count_if(F.col("_back")).alias("n_backwards"),
-    )
-    return out.filter(F.col("n_events") >= 2)
+    back = rows.select(
+        "delivery_id", (F.col("event_timestamp") < F.lag("event_timestamp").over(by_id)).alias("_back")
+    ).groupBy("delivery_id").agg(F.count_if(F.col("_back")).alias("n_backwards"))
+    out = gaps.join(back, "delivery_id").filter(F.col("n_events") >= 2)
+    return out.select("delivery_id", "n_events", "max_gap_minutes", "n_backwards")
 
 
 def location_hourly_throughput(fact_event: DataFrame) -> DataFrame:
@@ -305,7 +311,7 @@ def late_rate_moving_average_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_route_chains_job(spark: SparkSession, root: str) -> DataFrame:
-    return driver_route_chains(StarSchema.from_feeds(spark, root).fact_delivery)
+    return driver_route_chains(StarSchema.from_feeds(spark, root).checkpointed("fact_delivery"))
 
 
 def delivery_lifecycle_job(spark: SparkSession, root: str) -> DataFrame:
@@ -317,15 +323,15 @@ def stuck_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_sequence_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return event_sequence_violations(StarSchema.from_feeds(spark, root).fact_delivery_event)
+    return event_sequence_violations(StarSchema.from_feeds(spark, root).checkpointed("fact_delivery_event"))
 
 
 def status_transition_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return status_transition_counts(StarSchema.from_feeds(spark, root).fact_delivery_event)
+    return status_transition_counts(StarSchema.from_feeds(spark, root).checkpointed("fact_delivery_event"))
 
 
 def event_gaps_per_delivery_job(spark: SparkSession, root: str) -> DataFrame:
-    return event_gaps_per_delivery(StarSchema.from_feeds(spark, root).fact_delivery_event)
+    return event_gaps_per_delivery(StarSchema.from_feeds(spark, root).checkpointed("fact_delivery_event"))
 
 
 def location_hourly_throughput_job(spark: SparkSession, root: str) -> DataFrame:

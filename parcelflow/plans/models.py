@@ -24,6 +24,7 @@ from parcelflow.operators.joins import broadcast_if_small, declare_row_bound
 from parcelflow.plans import transform as tr
 from parcelflow.schemas import DELIVERY_COLUMNS, EVENT_COLUMNS
 from parcelflow.sources.feeds import read_feeds
+from parcelflow.sources.tables import new_run_folder
 
 # ---------------------------------------------------------------- staging
 
@@ -297,6 +298,20 @@ class StarSchema:
     def delivery_delay_summary(self) -> DataFrame:
         return delivery_delay_summary(self.fact_delivery, self.dim_location)
 
+    def checkpointed(self, name: str) -> DataFrame:
+        """A model written once as Parquet under the shared work folder and read back.
+
+        For jobs that read a model in more than one branch of their plan, so
+        the raw feeds are not typed and joined again for each branch.
+        """
+        cache = self.__dict__.setdefault("_checkpoints", {})
+        if name not in cache:
+            df = getattr(self, name)
+            folder = new_run_folder(df.sparkSession, name)
+            df.write.parquet(folder)
+            cache[name] = df.sparkSession.read.parquet(folder)
+        return cache[name]
+
     def models(self) -> dict[str, DataFrame]:
         """The thirteen models by name, in dependency order."""
         names = [

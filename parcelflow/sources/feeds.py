@@ -20,8 +20,18 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table ``<root>/<name>.parquet`` (a file or a folder)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One Parquet table ``<root>/<name>.parquet`` (a file or a folder).
+
+    A table stored as fewer splits than the cluster has cores (a small file
+    with one row group) is spread round-robin over the cores, so typing and
+    map-side aggregation do not run in a single task. Larger tables keep
+    their splits and pay nothing.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
