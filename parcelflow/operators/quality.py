@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.operators.joins import broadcast_if_small
+
 
 def not_null_violations(df: DataFrame, column: str, key: str) -> DataFrame:
     """(row_key, n_records) for rows whose ``column`` is NULL.
@@ -35,6 +37,9 @@ def relationship_violations(
 ) -> DataFrame:
     """(child_key, from_field, n_records) for child rows whose non-null reference has no parent."""
     parents = parent.select(F.col(parent_key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
+    # Dimension parents are small: broadcast them (checked) so a hot child key
+    # such as the pool driver is never gathered into one anti-join partition.
+    parents = broadcast_if_small(parents, bound_from=parent)
     refs = child.filter(F.col(column).isNotNull()).select(
         F.col(child_key).alias("child_key"), F.col(column).alias("from_field")
     )

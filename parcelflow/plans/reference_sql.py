@@ -487,3 +487,41 @@ FULL OUTER JOIN (
 GROUP BY 2"""
     for dim, sql in _SNAPSHOTS.items()
 )
+
+
+# ---------------------------------------------------------------- raw feed profile
+
+_ISO = r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?"
+_NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+
+def _parses(column: str) -> str:
+    """SQL condition: the raw text of ``column`` types as the batch transform types it."""
+    if column.endswith("_time"):
+        return (f"regexp_full_match({column}, '{_ISO}') AND TRY_CAST(regexp_extract({column}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1)"
+                f" || ' ' || regexp_extract({column}, '[T ](\\d{{2}}:\\d{{2}}:\\d{{2}})', 1) AS TIMESTAMP) IS NOT NULL")
+    if column in ("delivery_attempts", "distance_km"):
+        trimmed = f"trim({column}, E' \\t\\n\\r')"
+        cast = f"TRY_CAST({trimmed} AS DOUBLE)"
+        if column == "delivery_attempts":
+            cast = f"TRY_CAST(trunc({cast}) AS INTEGER)"
+        return f"regexp_full_match({trimmed}, '{_NUM}') AND {cast} IS NOT NULL"
+    return "true"
+
+
+_PROFILED = [
+    "delivery_id", "driver_id", "vehicle_id", "pickup_location_id", "delivery_location_id",
+    "scheduled_pickup_time", "actual_pickup_time", "scheduled_delivery_time", "actual_delivery_time",
+    "delivery_status", "delivery_attempts", "distance_km",
+]
+
+DELIVERY_FEED_PROFILE = "\nUNION ALL\n".join(
+    f"""SELECT batch_date, '{c}' AS column_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '') AS n_empty,
+  count(DISTINCT {c}) AS n_distinct,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_replace({c}, '^\\s+|\\s+$', '', 'g') <> ''
+                   AND NOT coalesce({_parses(c)}, false)) AS n_unparseable
+FROM delivery_feed GROUP BY batch_date"""
+    for c in _PROFILED
+)

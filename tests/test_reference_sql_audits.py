@@ -24,6 +24,7 @@ CASES = [
     ("delivery_corrections_history", audit.delivery_corrections_history_job, ref.DELIVERY_CORRECTIONS_HISTORY),
     ("driver_history", audit.driver_history_job, ref.DRIVER_HISTORY),
     ("snapshot_drift", audit.snapshot_drift_job, ref.SNAPSHOT_DRIFT),
+    ("delivery_feed_profile", audit.delivery_feed_profile_job, ref.DELIVERY_FEED_PROFILE),
 ]
 
 
