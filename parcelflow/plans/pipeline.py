@@ -143,8 +143,10 @@ def run_batch(
         raise BatchValidationError(f"batch {batch_date}: empty feeds {empty}")
     hook("validate")
 
+    snapshot_rows = sum(raw_counts[n] for n in ("driver_feed", "vehicle_feed", "location_feed"))
     processed = tr.transform_deliveries(
-        day["delivery_feed"], day["driver_feed"], day["vehicle_feed"], day["location_feed"]
+        day["delivery_feed"], day["driver_feed"], day["vehicle_feed"], day["location_feed"],
+        snapshot_rows=snapshot_rows,
     )
     if "deliveries" in chosen:
         write_batch(processed, wh.root, "deliveries", batch_date)
@@ -179,12 +181,14 @@ def run_batch(
     tables = build_models(wh)
     hook("models")
 
-    wh.replace("data_quality_report", data_quality_suite(tables))
-    report = wh.table("data_quality_report")
-    failed = report.filter(F.col("failures") > 0).count()
+    seen = wh.replace("data_quality_report", data_quality_suite(tables),
+                      observe={"failed": F.count_if(F.col("failures") > 0)})
+    failed = seen["failed"]
     hook("quality")
 
-    counts = wh.table("stg_deliveries").groupBy().count().first()[0]
+    counts = wh.row_counts.get("stg_deliveries")
+    if counts is None:
+        counts = wh.table("stg_deliveries").count()
     return {
         "batch_date": _as_date(batch_date),
         "raw_deliveries": int(raw_counts["delivery_feed"]),

@@ -18,10 +18,11 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelflow.operators.joins import declare_row_bound
 from parcelflow.schemas import STAGING_TABLES
 
 
@@ -79,6 +80,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Row count of each table version this object published, observed while writing.
+        self.row_counts: dict[str, int] = {}
         self.database = database or f"parcelflow_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/catalog'")
 
@@ -96,17 +99,30 @@ class Warehouse:
                     f"CREATE TABLE {self.qualified(name)} ({_ddl(schema)}) USING parquet "
                     f"LOCATION '{self._new_location(name)}'"
                 )
+                self.row_counts[name] = 0
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        """The table's current version; its row count, when known, is declared as its bound."""
+        df = self.spark.table(self.qualified(name))
+        if name in self.row_counts:
+            declare_row_bound(df, self.row_counts[name])
+        return df
 
     def _new_location(self, name: str) -> str:
         return f"{self.root}/tables/{name}/v-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Publish ``df`` as the table's new version (written in full before the switch)."""
+    def replace(self, name: str, df: DataFrame, observe: dict[str, F.Column] | None = None) -> dict:
+        """Publish ``df`` as the table's new version (written in full before the switch).
+
+        Rows are counted while they are written (and any ``observe`` metrics
+        computed), with no second pass; the metrics are returned.
+        """
         location = self._new_location(name)
-        df.write.mode("errorifexists").parquet(location)
+        obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+        metrics = {"rows": F.count(F.lit(1)), **(observe or {})}
+        df.observe(obs, *[v.alias(k) for k, v in metrics.items()]).write.mode("errorifexists").parquet(location)
+        seen = dict(obs.get)
+        self.row_counts.pop(name, None)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(self.qualified(name))
@@ -114,6 +130,8 @@ class Warehouse:
             self.spark.sql(
                 f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'"
             )
+        self.row_counts[name] = int(seen["rows"])
+        return seen
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str]) -> int:
         """Merge ``source`` into the table by ``keys``; returns the rows applied.
