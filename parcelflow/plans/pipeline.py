@@ -29,7 +29,7 @@ from parcelflow.sources.landing import (
     feeds_from_envelopes,
     require_valid_envelopes,
 )
-from parcelflow.sources.tables import Warehouse, new_run_folder, read_batch, write_batch
+from parcelflow.sources.tables import Warehouse, new_run_folder
 
 # Processed dataset -> (staging table, key column, feed table it comes from).
 DATASETS = {
@@ -149,14 +149,14 @@ def run_batch(
         snapshot_rows=snapshot_rows,
     )
     if "deliveries" in chosen:
-        write_batch(processed, wh.root, "deliveries", batch_date)
+        wh.write_batch("deliveries", batch_date, processed)
     later = {}
     if "delivery_events" in chosen:
-        delivered = read_batch(spark, wh.root, "deliveries", batch_date, STAGING_TABLES["stg_deliveries"][0])
+        delivered = wh.read_batch("deliveries", batch_date, STAGING_TABLES["stg_deliveries"][0])
         events = tr.transform_events(
             day["event_feed"], delivered.withColumn("batch_date", F.lit(batch_date).cast("date"))
         )
-        later["delivery_events"] = lambda: write_batch(events, wh.root, "delivery_events", batch_date)
+        later["delivery_events"] = lambda: wh.write_batch("delivery_events", batch_date, events)
     snapshots = {
         "drivers": tr.snapshot_drivers(day["driver_feed"]),
         "vehicles": tr.snapshot_vehicles(day["vehicle_feed"]),
@@ -164,7 +164,7 @@ def run_batch(
     }
     for name, snap in snapshots.items():
         if name in chosen:
-            later[name] = lambda n=name, df=snap: write_batch(df, wh.root, n, batch_date)
+            later[name] = lambda n=name, df=snap: wh.write_batch(n, batch_date, df)
     _in_parallel(later)
     hook("transform")
 
@@ -172,7 +172,7 @@ def run_batch(
 
     def load(name: str) -> int:
         table, key, _ = DATASETS[name]
-        source = read_batch(spark, wh.root, name, batch_date, STAGING_TABLES[table][0])
+        source = wh.read_batch(name, batch_date, STAGING_TABLES[table][0])
         return wh.upsert(table, source, [key])
 
     loaded = _in_parallel({name: (lambda n=name: load(n)) for name in chosen})

@@ -146,5 +146,5 @@ def ingest_api_pages_job(spark: SparkSession, root: str) -> DataFrame:
     responses = spark.read.parquet(f"{root.rstrip('/')}/api_responses.parquet")
     status = page_status(responses)
     landed_at = new_run_folder(spark, "landing")
-    build_envelopes(responses, status).write.mode("overwrite").parquet(landed_at)
+    build_envelopes(responses, status).write.mode("errorifexists").parquet(landed_at)
     return status

@@ -1,11 +1,12 @@
 """Parquet storage of processed batches, staging tables and models.
 
-Processed batches live at ``<root>/processed/<dataset>/batch_date=<date>/``;
-rewriting a date replaces exactly that leaf folder, so reruns never double
-rows and other dates are untouched.
+Processed batches, staging tables and models are catalog tables whose data
+sits in a fresh folder per version; a processed batch is one table per
+dataset and date, so rewriting a date replaces exactly that date, reruns
+never double rows and other dates are untouched. Nothing is deleted: a
+superseded version simply stops being referenced.
 
-Staging tables and models are catalog tables whose data sits in a fresh
-folder per version. A new version is written completely first and then the
+Every table A new version is written completely first and then the
 table is repointed with ``ALTER TABLE ... SET LOCATION``, so a reader sees the
 old or the new version, never a half-written one. One writer at a time is
 assumed, as for any daily batch.
@@ -45,22 +46,9 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_root(spark)}/parcelflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def write_batch(df: DataFrame, root: str, dataset: str, batch_date) -> str:
-    """Replace one dataset's batch folder with ``df`` (a ``batch_date`` column is dropped)."""
-    leaf = f"{root.rstrip('/')}/processed/{dataset}/batch_date={batch_date}"
-    body = df.drop("batch_date") if "batch_date" in df.columns else df
-    body.write.mode("overwrite").parquet(leaf)
-    return leaf
-
-
-def read_batch(spark: SparkSession, root: str, dataset: str, batch_date, schema: T.StructType) -> DataFrame:
-    """One processed batch in the target shape.
-
-    Columns match by name ignoring case; a missing column becomes NULL and
-    extra columns are dropped.
-    """
-    leaf = f"{root.rstrip('/')}/processed/{dataset}/batch_date={batch_date}"
-    df = spark.read.parquet(leaf)
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` in the target shape: columns matched by name ignoring case, a missing
+    column becomes NULL, extra columns are dropped, values cast to the target types."""
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
@@ -70,6 +58,11 @@ def read_batch(spark: SparkSession, root: str, dataset: str, batch_date, schema:
     return df.select(*cols)
 
 
+def read_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A processed batch stored at ``path``, in the target shape (see :func:`conform`)."""
+    return conform(spark.read.parquet(path), schema)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -133,6 +126,19 @@ class Warehouse:
         self.row_counts[name] = int(seen["rows"])
         return seen
 
+    @staticmethod
+    def batch_table(dataset: str, batch_date) -> str:
+        return f"processed_{dataset}_{str(batch_date).replace('-', '')}"
+
+    def write_batch(self, dataset: str, batch_date, df: DataFrame) -> None:
+        """Publish one dataset's processed batch for a date, replacing that date only."""
+        body = df.drop("batch_date") if "batch_date" in df.columns else df
+        self.replace(self.batch_table(dataset, batch_date), body)
+
+    def read_batch(self, dataset: str, batch_date, schema: T.StructType) -> DataFrame:
+        """One processed batch in the target shape (see :func:`conform`)."""
+        return conform(self.table(self.batch_table(dataset, batch_date)), schema)
+
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str]) -> int:
         """Merge ``source`` into the table by ``keys``; returns the rows applied.
 

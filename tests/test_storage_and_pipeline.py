@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.plans import pipeline
-from parcelflow.sources.tables import Warehouse, read_batch, write_batch
+from parcelflow.sources.tables import Warehouse, read_batch
 from parcelflow.schemas import DELIVERY_SCHEMA
 from tests import dirty_batch
 
@@ -43,19 +43,20 @@ def test_upsert_rejects_bad_keys_before_writing(spark, wh):
 
 def test_rewriting_a_date_replaces_only_that_date(spark, wh):
     one = spark.createDataFrame([("D1",)], "delivery_id string")
-    write_batch(one, wh.root, "deliveries", "2026-09-01")
-    write_batch(one, wh.root, "deliveries", "2026-09-02")
-    write_batch(spark.createDataFrame([], "delivery_id string"), wh.root, "deliveries", "2026-09-01")
-    first = read_batch(spark, wh.root, "deliveries", "2026-09-01", DELIVERY_SCHEMA)
-    second = read_batch(spark, wh.root, "deliveries", "2026-09-02", DELIVERY_SCHEMA)
+    wh.write_batch("deliveries", "2026-09-01", one)
+    wh.write_batch("deliveries", "2026-09-02", one)
+    wh.write_batch("deliveries", "2026-09-01", spark.createDataFrame([], "delivery_id string"))
+    first = wh.read_batch("deliveries", "2026-09-01", DELIVERY_SCHEMA)
+    second = wh.read_batch("deliveries", "2026-09-02", DELIVERY_SCHEMA)
     assert first.count() == 0 and second.count() == 1
     assert second.columns == DELIVERY_SCHEMA.names and second.first().driver_id is None
 
 
 def test_read_batch_matches_names_ignoring_case(spark, wh):
     raw = spark.createDataFrame([("D1", "x", 3)], "DELIVERY_ID string, Extra string, Delivery_Attempts int")
-    write_batch(raw, wh.root, "deliveries", "2026-09-03")
-    row = read_batch(spark, wh.root, "deliveries", "2026-09-03", DELIVERY_SCHEMA).first()
+    folder = os.path.join(wh.root, "raw-batch")
+    raw.write.parquet(folder)
+    row = read_batch(spark, folder, DELIVERY_SCHEMA).first()
     assert (row.delivery_id, row.delivery_attempts, row.distance_km) == ("D1", 3, None)
 
 
@@ -101,8 +102,8 @@ def test_rerun_and_restart_leave_identical_tables(spark):
     for name in ("fact_delivery", "logistics_daily_metrics", "stg_delivery_events"):
         assert _rows(resumed.table(name)) == _rows(clean.table(name))
     for d in days:
-        a = read_batch(spark, resumed.root, "deliveries", d, DELIVERY_SCHEMA)
-        b = read_batch(spark, clean.root, "deliveries", d, DELIVERY_SCHEMA)
+        a = resumed.read_batch("deliveries", d, DELIVERY_SCHEMA)
+        b = clean.read_batch("deliveries", d, DELIVERY_SCHEMA)
         assert _rows(a) == _rows(b)
 
 
@@ -112,4 +113,4 @@ def test_validation_stops_a_date_with_an_empty_feed(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="parcelflow-empty-"))
     with pytest.raises(pipeline.BatchValidationError):
         pipeline.run_batch(spark, feeds, dirty_batch.BATCH, wh)
-    assert not os.path.exists(os.path.join(wh.root, "processed"))
+    assert not wh.exists(Warehouse.batch_table("deliveries", dirty_batch.BATCH))
