@@ -249,7 +249,7 @@ def run_daily_batches(
 
 def run_daily_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Every batch date of the feeds, run in order into a fresh warehouse folder."""
-    feeds = read_feeds(spark, root)
+    feeds = read_feeds(spark, root, spread=False)
     wh = Warehouse(spark, new_run_folder(spark, "daily-batch"))
     rows = run_daily_batches(spark, feeds, wh, batch_dates(feeds))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
@@ -262,7 +262,7 @@ def restart_after_stop_job(spark: SparkSession, root: str, stop_date_index: int
     The default stop falls after the transform of the middle date: processed
     partitions are written but staging has not seen them yet.
     """
-    feeds = read_feeds(spark, root)
+    feeds = read_feeds(spark, root, spread=False)
     wh = Warehouse(spark, new_run_folder(spark, "restart"))
     dates = batch_dates(feeds)
     stop_at = dates[len(dates) // 2 if stop_date_index is None else stop_date_index]

@@ -19,22 +19,23 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """One Parquet table ``<root>/<name>.parquet`` (a file or a folder).
 
-    A table stored as fewer splits than the cluster has cores (a small file
-    with one row group) is spread round-robin over the cores, so typing and
-    map-side aggregation do not run in a single task. Larger tables keep
-    their splits and pay nothing.
+    With ``spread``, a table stored as fewer splits than the cluster has cores
+    (a small file with one row group) is spread round-robin over the cores, so
+    typing and map-side aggregation do not run in a single task. Larger tables
+    keep their splits and pay nothing. Jobs that read one day's slice many
+    times turn it off.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if spread and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 
 
-def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five record feeds, keyed by table name."""
+def read_feeds(spark: SparkSession, root: str, spread: bool = True) -> dict[str, DataFrame]:
+    """The five record feeds, keyed by table name (see :func:`read_table` for ``spread``)."""
     prepare_session(spark)
-    return {name: read_table(spark, root, name) for name in FEED_TABLES}
+    return {name: read_table(spark, root, name, spread) for name in FEED_TABLES}
