@@ -35,7 +35,9 @@ SIMILAR_PERCENT = 75
 #: Documents on either side of one block of a region.
 BLOCK = 512
 #: Longest list of frequent shingles that is sent to all executors. Which shingles are in it affects speed only.
-FREQUENT = 100_000
+FREQUENT = 500_000
+#: Shingles that a worker counts together when it looks for frequent ones.
+COUNTED = 4_000_000
 
 
 def shingle_sets(texts: tb.Texts, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -52,22 +54,27 @@ def _window(n: np.ndarray | int) -> np.ndarray | int:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and one for each shingle that three documents of a slice share."""
-    for part, texts in tb.chunks(batches):
-        sets = shingle_sets(texts)
-        n = np.array([len(s) for s in sets], np.int64)
-        keys = np.array([int(np.add.reduce(tb.mix(s.view(np.uint64)))) % (1 << 64) for s in sets], np.uint64).view(np.int64)
-        again = np.array([int(np.bitwise_xor.reduce(tb.mix(s.view(np.uint64) + np.uint64(1)))) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
-        shared, count = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
+    """A row for each document, and one for each shingle that three documents counted together share."""
+    names = ["doc_id", "n", "key", "key2", "is_doc"]
+    waiting: list[np.ndarray] = []
+
+    def frequent() -> pa.RecordBatch:
+        shared, count = np.unique(np.concatenate([*waiting, np.zeros(0, np.int64)]), return_counts=True)
         shared, count = shared[count >= 3], count[count >= 3]
+        waiting.clear()
         nothing = pa.nulls(len(shared), pa.int64())
-        yield pa.RecordBatch.from_arrays([
-            pa.concat_arrays([part.column(0), nothing]),
-            pa.array(np.concatenate([n, count])),
-            pa.array(np.concatenate([keys, shared])),
-            pa.concat_arrays([pa.array(again), nothing]),
-            pa.array(np.repeat([True, False], [len(sets), len(shared)])),
-        ], ["doc_id", "n", "key", "key2", "is_doc"])
+        return pa.RecordBatch.from_arrays([nothing, pa.array(count), pa.array(shared), nothing, pa.array(np.zeros(len(shared), bool))], names)
+
+    for part, texts in tb.chunks(batches):
+        sets = shingle_sets(texts)
+        unsigned = [s.view(np.uint64) for s in sets]
+        keys = np.array([np.add.reduce(tb.mix(s)) for s in unsigned], np.uint64).view(np.int64)
+        again = np.array([np.bitwise_xor.reduce(tb.mix(s + np.uint64(1))) for s in unsigned], np.uint64).view(np.int64)
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys), pa.array(again), pa.array(np.ones(len(sets), bool))], names)
+        waiting += sets
+        if sum(map(len, waiting)) >= COUNTED:
+            yield frequent()
+    yield frequent()
 
 
 def _entries(frequent: np.ndarray):
