@@ -62,6 +62,12 @@ def _seeds(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
     doc = np.searchsorted(first, at, "right") - 1
     long = words.counts[doc] >= SEED_WORDS
     at, doc = at[long], doc[long]
+    # Text that goes round in circles has a seed again and again; once in a passage's length is enough.
+    block = (at - first[doc]) // PASSAGE_WORDS
+    order = np.lexsort((at, block, windows[at], doc))
+    new = np.ones(len(at), bool)
+    new[1:] = np.any([np.diff(x[order]) != 0 for x in (doc, windows[at].view(np.int64), block)], axis=0)
+    at, doc = at[order][new], doc[order][new]
     return pa.RecordBatch.from_arrays([pa.array(windows[at].view(np.int64)), part.column(0).take(pa.array(doc)), pa.array((at - first[doc]).astype(np.int32))], ["seed", "doc_id", "at"])
 
 
