@@ -27,7 +27,7 @@ from parcelflow.llm.tables import read_table, saved
 
 SEQUENCE, END = 4096, 1
 #: Words whose ids a worker remembers; then it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 3_000_000
 #: Parts in which documents of one size are ranked.
 SHARDS = 256
 
@@ -46,44 +46,44 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.zeros(1 << 16, np.int32), 0
-        self.start, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        """Tokenise new words in one text, kept apart by a special token that none of them holds."""
-        plain = [w for w in words if _APART not in w]
-        lists, at = {}, 0
-        if plain:
-            ids = np.array(self.tokenizer.encode(f" {_APART} ".join(plain), add_special_tokens=False).ids, np.int32)
-            lists = dict(zip(plain, np.split(ids, np.flatnonzero(ids == self.apart))))
-        for h, word in zip(hashes, words):
-            ids = lists.get(word)
-            if ids is None:
-                ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
-            elif len(ids) and ids[0] == self.apart:
-                ids = ids[1:]
-            at = len(self.known)
-            if at == len(self.start):
-                self.start, self.count = np.resize(self.start, 2 * at), np.resize(self.count, 2 * at)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * len(self.ids))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.known[h], self.start[at], self.count[at] = at, self.used, len(ids)
-            self.used += len(ids)
+        """Known words as sorted hashes, each with the place of its ids."""
+        self.hashes, self.start, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 20, np.int32), 0
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Tokenise new words in one text, kept apart by a special token."""
+        odd = [i for i, w in enumerate(words) if _APART in w]
+        alone = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in odd]
+        for i in odd:
+            words[i] = ""
+        text = _APART + f" {_APART} ".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        begin = np.flatnonzero(ids == self.apart) + 1
+        count = np.diff(np.append(begin, len(ids) + 1)) - 1
+        for i, own in zip(odd, alone):
+            begin[i], count[i] = len(ids), len(own)
+            ids = np.append(ids, np.array(own, np.int32))
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + 2 * len(ids), np.int32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.start, self.count = np.insert(self.hashes, at, hashes), np.insert(self.start, at, begin + self.used), np.insert(self.count, at, count)
+        self.used += len(ids)
 
     def encode(self, texts: tb.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each document's begin; END follows every document."""
         words = tb.split_words(texts)
-        hashes = tb.hash_spans(texts.data, words.start, words.end)
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        distinct, example, which = np.unique(tb.hash_spans(texts.data, words.start, words.end), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        data = texts.data.tobytes()
-        self.learn([keys[i] for i in new], [data[words.start[example[i]] : words.end[example[i]]].decode() for i in new])
-        place = np.fromiter((self.known[h] for h in keys), np.int64, len(keys))[which]
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != distinct[inside]
+        if new.any():
+            data, first = texts.data.tobytes(), example[new]
+            self.learn(distinct[new], [data[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())])
+        place = np.searchsorted(self.hashes, distinct)[which]
         count = self.count[place]
         begin = np.concatenate([[0], np.cumsum(count)])
         doc = np.repeat(np.arange(len(texts)), words.counts)
