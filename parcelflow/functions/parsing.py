@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # ISO-8601 date and time: date, 'T' or a space, hh:mm:ss, an optional fraction,
 # then an optional 'Z' or +hh:mm / -hh:mm offset.
 ISO_TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 )
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # Plain decimal number text, optionally signed, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Characters taken as surrounding white space around numbers.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -45,7 +45,7 @@ def parse_iso_timestamp(c: str | Column) -> Column:
     ntz = F.when(s.rlike(ISO_TIMESTAMP_PATTERN), text).try_cast("timestamp_ntz")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_seconds = F.when(F.length(zone) == 6, sign * (
-        F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60
+        F.substring(zone, 2, 2).try_cast("int") * 3600 + F.substring(zone, 5, 2).try_cast("int") * 60
     )).otherwise(F.lit(0))
     return F.timestamp_add("SECOND", -offset_seconds, ntz)
 

@@ -13,40 +13,49 @@ from pyspark.sql import functions as F
 from parcelflow.operators.joins import broadcast_if_small
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 4) -> DataFrame:
-    """(id, component) with the smallest id of each undirected component.
+def _hang_on_least(links: DataFrame, upwards: bool) -> DataFrame:
+    """Connect neighbours of each node to the least node among them and itself.
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours; it stops when no label changes. Rounds are
-    bounded by the graph diameter.
+    ``links(u, v)`` has u > v. With ``upwards`` the neighbours above a node move,
+    else those below it and the node itself.
     """
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for i in range(1, max_rounds + 1):
-        offers = und.join(labels.withColumnRenamed("id", "b"), "b").select(
-            F.col("a").alias("id"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        )
-        if i % checkpoint_every == 0 or i == max_rounds:
-            updated = updated.checkpoint()
-            if updated.filter(F.col("_moved")).limit(1).count() == 0:
-                return updated.select("id", F.col("label").alias("component"))
-        labels = updated.select("id", "label")
-    return labels.select("id", F.col("label").alias("component"))
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))) if upwards else links
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    moved = both.join(least, "u")
+    moved = (moved.filter("v > u") if upwards else moved).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    if not upwards:
+        moved = moved.unionByName(least.select("u", F.col("m").alias("v")))
+    return moved.filter("u <> v").distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``links(a, b)``; a component is named by its least node.
+
+    Star contraction: each pass hangs nodes on smaller neighbours, so the number
+    of passes grows with the logarithm of the longest chain, not with its length.
+    It ends only when a pass changes nothing.
+    """
+    state, links = None, links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if not now[0] or now == state:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()
+        state, links = now, _hang_on_least(_hang_on_least(links, True), False).checkpoint()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component) with the smallest id of each undirected component of ``edges(src, dst)``."""
+    linked = linked_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).withColumnRenamed("node", "id")
+    return vertices.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 300,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 1000,
              check_every: int = 5) -> DataFrame:
     """(id, rank) of the weighted directed graph ``edges(src, dst, weight)``.
 
     Rank of a vertex without out-edges is spread evenly over all vertices;
-    ranks sum to 1. Stops when no rank moves by more than ``tol`` between checks.
+    ranks sum to 1. Stops when no rank moves by more than the share ``tol`` of
+    itself between checks; raises if that takes more than ``max_rounds``.
     """
     edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
@@ -72,9 +81,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         if i % check_every == 0:
             ranks = ranks.checkpoint()
             moved = ranks.join(last.withColumnRenamed("rank", "_prev"), "id").agg(
-                F.max(F.abs(F.col("rank") - F.col("_prev"))).alias("m")
+                F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("m")
             ).first()["m"]
             last = ranks
-            if moved is not None and moved < tol:
-                break
-    return ranks
+            if moved is None or moved < tol:
+                return ranks
+    raise RuntimeError(f"ranks still move after {max_rounds} rounds")

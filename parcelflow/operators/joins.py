@@ -10,22 +10,20 @@ from pyspark.sql import functions as F
 # Largest small side, in rows, that is shipped to every executor. Key tables of
 # a date and two short ids stay well under 100 MB at this bound.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest small side in bytes of text; long names count as well as many rows.
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
-# Proven upper bounds on row counts, declared by the code that built a frame.
-_ROW_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+# Proven upper bounds on rows and bytes, declared by the code that built a frame.
+_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
 
 
-def declare_row_bound(df: DataFrame, rows: int) -> DataFrame:
-    """Record that ``df`` never holds more than ``rows`` rows (e.g. a filtered or
-    deduplicated projection of a table whose size was counted)."""
-    _ROW_BOUNDS[df] = int(rows)
+def declare_row_bound(df: DataFrame, rows: int, text_bytes: int = 0) -> DataFrame:
+    """Record that ``df`` never holds more than ``rows`` rows and ``text_bytes`` bytes of text
+    (e.g. a filtered or deduplicated projection of a table whose size was counted)."""
+    _BOUNDS[df] = (int(rows), int(text_bytes))
     return df
 
 
-def known_row_bound(df: DataFrame) -> int | None:
-    return _ROW_BOUNDS.get(df)
-
-
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound_from: DataFrame | None = None
 ) -> DataFrame:
@@ -36,7 +34,5 @@ def broadcast_if_small(
     side. Beyond the bound the frame is returned unmarked, so Spark plans a
     shuffle join and adaptive execution can still split skewed partitions.
     """
-    n = known_row_bound(bound_from if bound_from is not None else df)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows, text_bytes = _BOUNDS.get(bound_from if bound_from is not None else df) or (df.limit(max_rows + 1).count(), 0)
+    return F.broadcast(df) if rows <= max_rows and text_bytes <= DEFAULT_BROADCAST_BYTES else df

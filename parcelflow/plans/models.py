@@ -210,14 +210,24 @@ class StarSchema:
         return cls(read_feeds(spark, root))
 
     @cached_property
-    def snapshot_rows(self) -> int:
-        """Raw rows of the three snapshot feeds (one cheap job), or of the staged
-        snapshots: an upper bound on every dimension and reference key table."""
-        if self.feeds is not None and not self.staging:
-            parts = [self.feeds[n].select(F.lit(1).alias("x")) for n in ("driver_feed", "vehicle_feed", "location_feed")]
-        else:
-            parts = [self.staging[n].select(F.lit(1).alias("x")) for n in ("stg_drivers", "stg_vehicles", "stg_locations")]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2]).count()
+    def snapshot_sizes(self) -> dict[str, tuple[int, int, int]]:
+        """Per dimension: raw rows, distinct ids, and bytes of text if each id keeps its longest row.
+
+        One job over the snapshot feeds, or over the staged snapshots. The ids and
+        bytes bound the dimension itself, however many batches repeat its rows.
+        """
+        tables = self.feeds if self.feeds is not None and not self.staging else self.staging
+        parts = []
+        for kind in ("driver", "vehicle", "location"):
+            table = tables[f"{kind}_feed" if tables is self.feeds else f"stg_{kind}s"]
+            text = F.octet_length(F.concat_ws("", *[F.col(n) for n, t in table.dtypes if t == "string"]))
+            parts.append(table.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), text.alias("size")))
+        per_id = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("kind", "id").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+        found = {r[0]: tuple(r)[1:] for r in per_id.groupBy("kind").agg(F.sum("n"), F.count(F.lit(1)), F.sum("size")).collect()}
+        return {kind: found.get(kind, (0, 0, 0)) for kind in ("driver", "vehicle", "location")}
+
+    def _bounded(self, dimension: DataFrame, kind: str) -> DataFrame:
+        return declare_row_bound(dimension, *self.snapshot_sizes[kind][1:])
 
     # processed batches
     @cached_property
@@ -225,7 +235,7 @@ class StarSchema:
         f = self.feeds
         return tr.transform_deliveries(
             f["delivery_feed"], f["driver_feed"], f["vehicle_feed"], f["location_feed"],
-            snapshot_rows=self.snapshot_rows,
+            snapshot_rows=sum(rows for rows, *_ in self.snapshot_sizes.values()),
         )
 
     @cached_property
@@ -266,15 +276,15 @@ class StarSchema:
     # dimensions
     @cached_property
     def dim_driver(self) -> DataFrame:
-        return declare_row_bound(dim_driver(self.stg_drivers), self.snapshot_rows)
+        return self._bounded(dim_driver(self.stg_drivers), "driver")
 
     @cached_property
     def dim_vehicle(self) -> DataFrame:
-        return declare_row_bound(dim_vehicle(self.stg_vehicles), self.snapshot_rows)
+        return self._bounded(dim_vehicle(self.stg_vehicles), "vehicle")
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return declare_row_bound(dim_location(self.stg_locations), self.snapshot_rows)
+        return self._bounded(dim_location(self.stg_locations), "location")
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -10,10 +10,13 @@ the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +57,8 @@ MODEL_BUILDERS: list[tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]] =
     ("delivery_delay_summary", lambda t: md.delivery_delay_summary(t["fact_delivery"], t["dim_location"])),
 ]
 
+log = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("batch_date", T.DateType()),
@@ -140,7 +145,9 @@ def run_batch(
     raw_counts.update({r["t"]: r["count"] for r in raw_all.groupBy("t").count().collect()})
     empty = [DATASETS[d][2] for d in chosen if raw_counts[DATASETS[d][2]] == 0]
     if empty:
-        raise BatchValidationError(f"batch {batch_date}: empty feeds {empty}")
+        error = BatchValidationError(f"batch {batch_date}: empty feeds {empty}")
+        error.raw_counts = raw_counts
+        raise error
     hook("validate")
 
     snapshot_rows = sum(raw_counts[n] for n in ("driver_feed", "vehicle_feed", "location_feed"))
@@ -224,9 +231,9 @@ def _as_date(value) -> date:
 
 
 def batch_dates(feeds: dict[str, DataFrame]) -> list:
-    """Every batch date present in the delivery feed, ascending (one row per day)."""
-    rows = feeds["delivery_feed"].select("batch_date").distinct().orderBy("batch_date").collect()
-    return [r[0] for r in rows]
+    """Every batch date of any feed, ascending (one row per day)."""
+    dates = reduce(DataFrame.unionByName, [df.select("batch_date") for df in feeds.values()])
+    return [r[0] for r in dates.filter("batch_date is not null").distinct().orderBy("batch_date").collect()]
 
 
 def run_daily_batches(
@@ -236,11 +243,23 @@ def run_daily_batches(
     dates: Iterable,
     stop_after: Callable[[object, str], None] | None = None,
 ) -> list[dict]:
-    """Run :func:`run_batch` for each date in turn and collect the summaries."""
+    """Run :func:`run_batch` for each date in turn and collect the summaries.
+
+    A date that fails validation changes no table and does not stop later dates;
+    its summary has nothing processed and no checks.
+    """
     out = []
     for d in dates:
         hook = (lambda step, d=d: stop_after(d, step)) if stop_after else None
-        out.append(run_batch(spark, feeds, d, wh, stop_after=hook))
+        try:
+            out.append(run_batch(spark, feeds, d, wh, stop_after=hook))
+        except BatchValidationError as error:
+            log.warning("%s", error)
+            raw = error.raw_counts
+            out.append({
+                "batch_date": d, "raw_deliveries": raw["delivery_feed"], "raw_events": raw["event_feed"], "processed_deliveries": 0,
+                "processed_events": 0, "staged_deliveries": out[-1]["staged_deliveries"] if out else 0, "failed_checks": None,
+            })
     return out
 
 
@@ -249,7 +268,7 @@ def run_daily_batches(
 
 def run_daily_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Every batch date of the feeds, run in order into a fresh warehouse folder."""
-    feeds = read_feeds(spark, root, spread=False)
+    feeds = read_feeds(spark, root)
     wh = Warehouse(spark, new_run_folder(spark, "daily-batch"))
     rows = run_daily_batches(spark, feeds, wh, batch_dates(feeds))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
@@ -262,7 +281,7 @@ def restart_after_stop_job(spark: SparkSession, root: str, stop_date_index: int
     The default stop falls after the transform of the middle date: processed
     partitions are written but staging has not seen them yet.
     """
-    feeds = read_feeds(spark, root, spread=False)
+    feeds = read_feeds(spark, root)
     wh = Warehouse(spark, new_run_folder(spark, "restart"))
     dates = batch_dates(feeds)
     stop_at = dates[len(dates) // 2 if stop_date_index is None else stop_date_index]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.functions import pct, r2
+from parcelflow.functions import minutes_between, pct, r2
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.plans.models import StarSchema, with_dropoff_zone
 from parcelflow.schemas import BUCKET_ORDER
@@ -210,3 +210,64 @@ def zone_daily_late_trend(fact: DataFrame, dim_location_df: DataFrame) -> DataFr
 def zone_daily_late_trend_job(spark: SparkSession, root: str) -> DataFrame:
     w = StarSchema.from_feeds(spark, root)
     return zone_daily_late_trend(w.fact_delivery, w.dim_location)
+
+
+def hub_daily_metrics(fact: DataFrame) -> DataFrame:
+    """Volume, delivered and late rate per hub and day, to compare hubs without a location join.
+
+    The hub is the fifth of the six parts of a delivery id; other ids have none.
+    """
+    parts = F.split("delivery_id", "-")
+    out = fact.select(F.when(F.size(parts) == 6, parts[4]).alias("hub"), "delivery_day", "delivery_status", "is_late").groupBy("hub", "delivery_day").agg(
+        F.count(F.lit(1)).alias("total_deliveries"),
+        F.count_if(F.col("delivery_status") == "DELIVERED").alias("delivered_deliveries"),
+        F.count_if(F.col("is_late")).alias("late_deliveries"),
+    )
+    return out.select("*", pct("delivered_deliveries", "total_deliveries").alias("delivered_rate_pct"), pct("late_deliveries", "total_deliveries").alias("late_rate_pct"))
+
+
+FINAL_STATUSES = ("DELIVERED", "FAILED", "RETURNED", "CANCELLED")
+
+
+def event_history_coverage(deliveries: DataFrame, events: DataFrame) -> DataFrame:
+    """Share of each day's staged deliveries whose events hold a pickup and a final status.
+
+    Events are reduced to two flags per delivery before the join.
+    """
+    flags = events.groupBy("delivery_id").agg(
+        F.max(F.col("status") == "PICKED_UP").alias("picked"), F.max(F.col("status").isin(*FINAL_STATUSES)).alias("final")
+    )
+    out = deliveries.select("delivery_id", "delivery_day").join(flags, "delivery_id", "left").groupBy("delivery_day").agg(
+        F.count(F.lit(1)).alias("total_deliveries"), F.count_if("picked").alias("with_pickup"), F.count_if("final").alias("with_final"),
+        F.count_if(F.col("picked") & F.col("final")).alias("covered_deliveries"),
+    )
+    return out.select("*", pct("covered_deliveries", "total_deliveries").alias("coverage_pct"))
+
+
+def driver_shift_load(fact: DataFrame) -> DataFrame:
+    """Deliveries and planned minutes per driver and day, against the busiest hour.
+
+    Hours are summed up first, so a driver with a third of all deliveries is at most 24 rows a day.
+    """
+    planned = F.greatest(F.coalesce(minutes_between("scheduled_pickup_time", "scheduled_delivery_time"), F.lit(0.0)), F.lit(0.0))
+    hours = fact.filter("driver_id is not null and delivery_day is not null").groupBy("driver_id", "delivery_day", "delivery_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(planned).alias("minutes"))
+    busiest = F.max(F.struct("n", (-F.col("delivery_hour")).alias("earliest"), "minutes"))
+    out = hours.groupBy("driver_id", "delivery_day").agg(F.sum("n").alias("total_deliveries"), F.sum("minutes").alias("planned_minutes"), busiest.alias("_b"))
+    out = out.select(
+        "driver_id", "delivery_day", "total_deliveries", "planned_minutes", (-F.col("_b.earliest")).cast("int").alias("busiest_hour"),
+        F.col("_b.n").alias("busiest_hour_deliveries"), F.col("_b.minutes").alias("busiest_hour_planned_minutes"))
+    return out.select("*", pct("busiest_hour_deliveries", "total_deliveries").alias("busiest_hour_share_pct"))
+
+
+def hub_daily_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    return hub_daily_metrics(StarSchema.from_feeds(spark, root).fact_delivery)
+
+
+def event_history_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    star = StarSchema.from_feeds(spark, root)
+    return event_history_coverage(star.stg_deliveries, star.stg_delivery_events)
+
+
+def driver_shift_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return driver_shift_load(StarSchema.from_feeds(spark, root).fact_delivery)

@@ -14,6 +14,7 @@ assumed, as for any daily batch.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -30,11 +31,13 @@ from parcelflow.schemas import STAGING_TABLES
 def shared_work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a private folder
-    is created and registered as the checkpoint folder.
+    A local session that names none gets a private folder. On a cluster that is
+    an error, because executors cannot see one another's folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="parcelflow-")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured

@@ -144,3 +144,9 @@ def test_models_beat_their_baselines(spark, medium_star):
     means = tr[tr.delivery_duration_minutes.notna()].groupby("distance_bucket").delivery_duration_minutes.mean()
     base_mae = np.mean(np.abs(dur.distance_bucket.map(means) - dur.delivery_duration_minutes))
     assert np.mean(np.abs(dur.pred_minutes - dur.delivery_duration_minutes)) <= base_mae
+
+
+def test_components_of_a_chain_longer_than_any_fixed_number_of_rounds(spark):
+    vertices = spark.range(700).select("id")
+    edges = spark.range(699).selectExpr("id as src", "id + 1 as dst")
+    assert {r.component for r in connected_components(vertices, edges).collect()} == {0}

@@ -103,3 +103,11 @@ def test_late_flag_and_buckets(spark):
 def test_iso_week_year(spark):
     df = spark.createDataFrame([(dt.date(2027, 1, 1),), (dt.date(2026, 12, 28),), (dt.date(2024, 12, 30),)], "d date")
     assert [r.y for r in df.select(iso_week_year("d").alias("y")).collect()] == [2026, 2026, 2025]
+
+
+def test_free_text_and_trailing_newlines_are_null_not_errors(spark):
+    # Made-up junk: text that looks like an offset at its end, and values followed by a newline.
+    junk = ["delivered to the wrong door-later", "2026-09-01T10:00:00+ab:cd", "2026-09-01T10:00:00\n", "2026-09-01\n", "x" * 5000 + "-12:zz"]
+    df = spark.createDataFrame([(j,) for j in junk], "s string")
+    rows = df.select(parse_iso_timestamp("s").alias("t"), parse_iso_date("s").alias("d")).collect()
+    assert all(r["t"] is None and r["d"] is None for r in rows)
