@@ -1,42 +1,17 @@
-"""Connected components of a link table by alternating star contraction."""
+"""Connected components of document links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from parcelflow.llm.tables import saved
-
-
-def _toward_smaller(edges: DataFrame, keep_smaller: bool) -> DataFrame:
-    """Connect the neighbours of each node to the smallest node among them and itself.
-
-    With ``keep_smaller`` only neighbours below the node are moved, else only those above.
-    """
-    both = edges.select("u", "v") if keep_smaller else edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    moved = both.join(least, "u")
-    if keep_smaller:
-        moved = moved.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
-    else:
-        moved = moved.filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.filter("u <> v").distinct()
+from parcelflow.llm.tables import ensure_checkpoints
+from parcelflow.operators.graph import linked_components
 
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node with a link in ``links(a, b)``; the component is its smallest node.
 
-    Each pass hangs nodes on smaller neighbours, which takes a number of passes
-    that grows with the logarithm of the longest chain. It ends only when a pass
-    changes nothing. An empty link table gives an empty result.
+    An empty link table gives an empty result.
     """
-    edges = saved(links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component"))
-            ).distinct()
-        state = now
-        edges = saved(_toward_smaller(_toward_smaller(edges, False), True))
+    ensure_checkpoints(links.sparkSession)
+    return linked_components(links)
