@@ -114,6 +114,35 @@ def build_models(wh: Warehouse) -> dict[str, DataFrame]:
     return tables
 
 
+class LoadError(RuntimeError):
+    """Some datasets could not be loaded; ``outcomes`` has the rows or the error of each."""
+
+    def __init__(self, outcomes: dict[str, int | Exception]):
+        self.outcomes = outcomes
+        failed = {name: str(o) for name, o in outcomes.items() if isinstance(o, Exception)}
+        super().__init__(f"datasets not loaded: {failed}")
+
+
+def load_each(load: Callable[[str], int], datasets: Sequence[str]) -> dict[str, int]:
+    """Rows loaded per dataset. All are tried and reported before a failure of any ends the run."""
+
+    def attempt(name: str) -> int | Exception:
+        try:
+            return load(name)
+        except Exception as error:
+            return error
+
+    outcomes = _in_parallel({name: (lambda n=name: attempt(n)) for name in datasets})
+    for name, outcome in outcomes.items():
+        if isinstance(outcome, Exception):
+            log.error("%s: FAILED, %s", name, outcome)
+        else:
+            log.info("%s: SUCCESS, %d rows", name, outcome)
+    if any(isinstance(o, Exception) for o in outcomes.values()):
+        raise LoadError(outcomes)
+    return outcomes
+
+
 def _day(feeds: dict[str, DataFrame], batch_date) -> dict[str, DataFrame]:
     return {n: df.filter(F.col("batch_date") == F.lit(batch_date).cast("date")) for n, df in feeds.items()}
 
@@ -182,7 +211,7 @@ def run_batch(
         source = wh.read_batch(name, batch_date, STAGING_TABLES[table][0])
         return wh.upsert(table, source, [key])
 
-    loaded = _in_parallel({name: (lambda n=name: load(n)) for name in chosen})
+    loaded = load_each(load, chosen)
     hook("stage")
 
     tables = build_models(wh)

@@ -139,65 +139,81 @@ def check_relationships(models: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- the report
 
 
-def _rule_conditions() -> dict[str, F.Column]:
-    """Row conditions of the three delivery-fact business rules."""
-    return {
-        "fact_delivery_non_negative_distance": F.col("distance_km") < 0,
-        "fact_delivery_valid_attempts": F.col("delivery_attempts") < 1,
-        "fact_delivery_late_flag_consistency": F.col("actual_delivery_time").isNotNull()
-        & (F.col("is_late") != (F.col("delay_minutes") > F.lit(LATE_THRESHOLD_MINUTES))),
-    }
-
-
-def _model_counts(name: str, df: DataFrame) -> DataFrame:
-    """Failures of every not-null, unique and row-rule test of one model in one pass.
-
-    Rows are first grouped by the model key (a map-side combined aggregate),
-    which yields the repeated keys for the unique test; the null counts of the
-    other tested columns and the rule violations ride along as sums.
+def _tests() -> list[tuple[str, str, str, F.Column, F.Column]]:
+    """(test, what it counts, model, rows it looks at, value of those rows) of all 34 tests.
+
+    It counts ``rows``, ``distinct`` values, ``repeated`` values, or rows that are
+    ``orphans`` because the parent model lacks their value.
     """
-    key = dict(UNIQUE_TESTS)[name]
-    others = [col for m, col, _ in NOT_NULL_TESTS if m == name and col != key]
-    rules = _rule_conditions() if name == "fact_delivery" else {}
-    per_key = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others],
-        *[F.count_if(cond).alias(f"_rule_{i}") for i, cond in enumerate(rules.values())],
-    )
-    counts = {
-        f"not_null_{name}_{key}": F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_cnt"))), F.lit(0)),
-        f"unique_{name}_{key}": F.count_if(F.col(key).isNotNull() & (F.col("_cnt") > 1)),
-    }
-    counts.update({f"not_null_{name}_{c}": F.coalesce(F.sum(f"_null_{c}"), F.lit(0)) for c in others})
-    counts.update({rule: F.coalesce(F.sum(f"_rule_{i}"), F.lit(0)) for i, rule in enumerate(rules)})
-    wide = per_key.agg(*[v.cast("bigint").alias(k) for k, v in counts.items()])
-    return wide.select(
-        F.explode(F.array(*[F.struct(F.lit(k).alias("test_name"), F.col(k).alias("failures")) for k in counts])).alias("t")
-    ).select("t.test_name", "t.failures")
+    none = F.lit(None)
+    late_flag = F.col("actual_delivery_time").isNotNull() & (F.col("is_late") != (F.col("delay_minutes") > LATE_THRESHOLD_MINUTES))
+    rate = F.col("late_delivery_rate_pct")
+    status = F.col("delivery_status")
+    rules = [
+        ("fact_delivery", F.col("distance_km") < 0),
+        ("fact_delivery", F.col("delivery_attempts") < 1),
+        ("fact_delivery", late_flag),
+        ("logistics_daily_metrics", (rate < 0) | (rate > 100)),
+    ]
+    return [
+        *((f"not_null_{m}_{c}", "rows", m, F.col(c).isNull(), none) for m, c, _ in NOT_NULL_TESTS),
+        *((f"unique_{m}_{c}", "repeated", m, F.col(c).isNotNull(), F.col(c)) for m, c in UNIQUE_TESTS),
+        (ACCEPTED_STATUS_TEST, "distinct", "stg_deliveries", ~status.isin(*ACCEPTED_STATUSES), status),
+        *((f"relationships_{m}_{c}", "orphans", m, F.col(c).isNotNull(), F.col(c)) for m, c, *_ in RELATIONSHIP_TESTS),
+        *((name, "rows", m, bad, none) for name, (m, bad) in zip(BUSINESS_RULES, rules)),
+    ]
 
 
 def data_quality_suite(models: dict[str, DataFrame]) -> DataFrame:
     """One row per data test with its failure count and warn/error flags.
 
-    Tests sharing a model are computed in one aggregate per model; with the
-    relationship, accepted-values and mart checks that makes 18 small
-    aggregates, run as one job.
+    Each model is read once. Its rows give the values that its tests look at, and
+    the values that other models refer to; one aggregate per test and value,
+    combined before the shuffle, then answers all tests.
     """
-    parts = [_model_counts(name, models[name]) for name, _ in UNIQUE_TESTS]
-    accepted = check_accepted_status(models["stg_deliveries"]).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-    parts.append(accepted.select(F.lit(ACCEPTED_STATUS_TEST).alias("test_name"), "failures"))
-    for c, col, ckey, p, pkey in RELATIONSHIP_TESTS:
-        n = relationship_violations(models[c], col, ckey, models[p], pkey).agg(
-            F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("failures")
-        )
-        parts.append(n.select(F.lit(f"relationships_{c}_{col}").alias("test_name"), "failures"))
-    mart = check_late_rate_range(models["logistics_daily_metrics"]).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-    parts.append(mart.select(F.lit("mart_late_rate_valid").alias("test_name"), "failures"))
-    report = reduce(DataFrame.unionByName, parts)
+    tests = _tests()
+    parents = {f"relationships_{m}_{c}": (parent, key) for m, c, _, parent, key in RELATIONSHIP_TESTS}
+    looked_at: dict[str, list[F.Column]] = {}
+
+    def look(model: str, test: int, rows: F.Column, value: F.Column, is_parent: bool) -> None:
+        entry = F.struct(F.lit(test).alias("test"), value.cast("string").alias("value"), F.lit(is_parent).alias("is_parent"))
+        looked_at.setdefault(model, []).append(F.when(rows, entry))
+
+    for i, (name, _, model, rows, value) in enumerate(tests):
+        look(model, i, rows, value, False)
+        if name in parents:
+            parent, key = parents[name]
+            look(parent, i, F.col(key).isNotNull(), F.col(key), True)
+    values = reduce(DataFrame.unionByName, [models[m].select(F.inline(F.array_compact(F.array(*e)))) for m, e in looked_at.items()])
+
+    counted = values.groupBy("test", "value").agg(F.count_if(~F.col("is_parent")).alias("n"), F.max("is_parent").alias("known"))
+    names = counted.sparkSession.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(i).alias("test"), F.lit(name).alias("test_name"), F.lit(counts).alias("counts")) for i, (name, counts, *_) in enumerate(tests)
+    ))))
+    n = F.col("n")
+    failures = (
+        F.when(F.col("counts") == "repeated", (n > 1).cast("bigint"))
+        .when(F.col("counts") == "distinct", F.lit(1).cast("bigint"))
+        .when((F.col("counts") == "orphans") & F.col("known"), F.lit(0).cast("bigint"))
+        .otherwise(n)
+    )
+    totals = counted.join(F.broadcast(names), "test").groupBy("test").agg(F.sum(failures).alias("failures"))
+    report = names.join(F.broadcast(totals), "test", "left").select("test_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     failed = F.col("failures") > 0
     return report.select("test_name", "failures", failed.alias("should_warn"), failed.alias("should_error"))
 
 
+class DataTestError(RuntimeError):
+    """At least one data test of a published report failed."""
+
+
+def require_passing(report: DataFrame) -> None:
+    """Fail when any test of an already written report has failures."""
+    failed = [r["test_name"] for r in report.filter("should_error").orderBy("test_name").collect()]
+    if failed:
+        raise DataTestError(f"{len(failed)} data tests failed: {', '.join(failed)}")
+
+
 # ---------------------------------------------------------------- jobs over a feed folder
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.sources.landing import allow_repeated_json_keys, envelope_path
+from parcelflow.sources.landing import allow_repeated_json_keys, envelope_path, json_text, parse_keeping_numbers
 
 # Attempts a page gets before the fetch gives up.
 MAX_ATTEMPTS = 3
@@ -93,7 +93,7 @@ def build_envelopes(responses: DataFrame, status: DataFrame, ingested_at: F.Colu
     good = status.filter(F.col("status") == "SUCCESS").select("hub", "entity", "extraction_date", "pages")
     pages = _winning_pages(responses.select("hub", "entity", "page", "status_code", "fetched_at", "body"))
     pages = pages.join(good, ["hub", "entity"]).filter((F.col("page") >= 1) & (F.col("page") <= F.col("pages")))
-    items_text = F.to_json(F.try_variant_get(F.try_parse_json("body"), "$.items", "variant"))
+    items_text = json_text(F.try_variant_get(parse_keeping_numbers("body"), "$.items", "variant"))
     # The items array without its brackets; empty pages contribute nothing.
     inner = F.regexp_replace(items_text, r"^\[|\]$", "")
     per_page = pages.select("hub", "entity", "extraction_date", "page", inner.alias("inner"),
