@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,15 @@ def _entries(frequent: np.ndarray):
     return run
 
 
+def _is_similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted sets reach the similarity; an empty set is similar to none."""
+    if not len(one) or not len(other):
+        return False
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    both = int((one[at] == other).sum())
+    return 100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both)
+
+
 def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar, by exact intersection.
 
@@ -110,25 +120,20 @@ def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     firsts = groups.select("a", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"), F.col("a").alias("doc_id"))
     wanted = saved(others.unionByName(firsts))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in tb.chunks(batches):
-            data = [s.tobytes() for s in shingle_sets(texts)]
-            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("part"), part.column("doc_id"), pa.array(data, pa.binary())], ["a", "part", "doc_id", "data"])
-
-    def verify(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        sets = {d: np.frombuffer(x, np.int64) for d, x in zip(group["doc_id"], group["data"])}
-        a = int(key[0])
-        own, near = sets[a], []
-        for b, other in sets.items():
-            if b != a:
-                at = np.minimum(np.searchsorted(own, other), len(own) - 1)
-                both = int((own[at] == other).sum())
-                if 100 * both >= SIMILAR_PERCENT * (len(own) + len(other) - both):
-                    near.append(b)
-        return pd.DataFrame({"a": np.full(len(near), a, np.int64), "b": np.array(near, np.int64)})
-
+    def verify(key: tuple, group: pa.Table) -> pa.Table:
+        a = key[0].as_py()
+        is_own = pc.equal(group["doc_id"], a)
+        own = [s for _, texts in tb.chunks(group.filter(is_own).to_batches()) for s in shingle_sets(texts)]
+        near = set()
+        for part, texts in tb.chunks(group.filter(pc.invert(is_own)).to_batches()):
+            for b, other in zip(part.column("doc_id").to_pylist(), shingle_sets(texts)):
+                if any(_is_similar(s, other) for s in own):
+                    near.add(b)
+        return pa.table({"a": pa.array([a] * len(near), pa.int64()), "b": pa.array(sorted(near), pa.int64())})
+
+    # Texts are shuffled, not their shingle sets: sets are larger and hardly compress.
     rows = documents.join(small(wanted), "doc_id").select("a", "part", "doc_id", "text")
-    return rows.mapInArrow(sets, "a long, part int, doc_id long, data binary").groupBy("a", "part").applyInPandas(verify, "a long, b long")
+    return rows.groupBy("a", "part").applyInArrow(verify, "a long, b long")
 
 
 def _possible(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:

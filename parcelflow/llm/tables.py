@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,15 @@ def ensure_checkpoints(spark: SparkSession) -> None:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and cut from its lineage in the shared checkpoint folder."""
-    ensure_checkpoints(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and cut from its lineage, as a Parquet table in the shared checkpoint folder.
+
+    Parquet takes a fraction of the space of a checkpoint, which holds uncompressed rows.
+    """
+    spark = df.sparkSession
+    ensure_checkpoints(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/saved-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def small(df: DataFrame, rows: int | None = None) -> DataFrame:
