@@ -57,6 +57,9 @@ MODEL_BUILDERS: list[tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]] =
     ("delivery_delay_summary", lambda t: md.delivery_delay_summary(t["fact_delivery"], t["dim_location"])),
 ]
 
+# Dates that a run over many dates validates and transforms ahead of their turn.
+AHEAD = 2
+
 log = logging.getLogger(__name__)
 
 SUMMARY_SCHEMA = T.StructType(
@@ -147,31 +150,26 @@ def _day(feeds: dict[str, DataFrame], batch_date) -> dict[str, DataFrame]:
     return {n: df.filter(F.col("batch_date") == F.lit(batch_date).cast("date")) for n, df in feeds.items()}
 
 
-def run_batch(
+def prepare_batch(
     spark: SparkSession,
     feeds: dict[str, DataFrame],
     batch_date,
     wh: Warehouse,
     datasets: Sequence[str] | None = None,
     stop_after: Callable[[str], None] | None = None,
-) -> dict:
-    """Run the whole daily batch for one date and return its summary row.
+) -> dict[str, int]:
+    """Validate one date's feeds and write its processed batches; returns the raw rows of each feed.
 
-    ``datasets`` limits extraction and loading to a subset of the five
-    datasets. ``stop_after(step)`` is called after each step and may raise to
-    end the run there. Validation failure stops the date before transform;
-    a failing data test does not stop it (the report is still written).
+    An empty feed stops the date before transform. Other dates and the staging
+    tables play no part, so dates may be prepared ahead of their turn.
     """
     chosen = list(datasets or DATASETS)
     day = _day(feeds, batch_date)
     hook = stop_after or (lambda step: None)
 
     tagged = [day[name].select(F.lit(name).alias("t")) for name in feeds]
-    raw_all = tagged[0]
-    for part in tagged[1:]:
-        raw_all = raw_all.unionByName(part)
     raw_counts = {name: 0 for name in feeds}
-    raw_counts.update({r["t"]: r["count"] for r in raw_all.groupBy("t").count().collect()})
+    raw_counts.update({r["t"]: r["count"] for r in reduce(DataFrame.unionByName, tagged).groupBy("t").count().collect()})
     empty = [DATASETS[d][2] for d in chosen if raw_counts[DATASETS[d][2]] == 0]
     if empty:
         error = BatchValidationError(f"batch {batch_date}: empty feeds {empty}")
@@ -184,26 +182,41 @@ def run_batch(
         day["delivery_feed"], day["driver_feed"], day["vehicle_feed"], day["location_feed"],
         snapshot_rows=snapshot_rows,
     )
-    if "deliveries" in chosen:
-        wh.write_batch("deliveries", batch_date, processed)
-    later = {}
-    if "delivery_events" in chosen:
-        delivered = wh.read_batch("deliveries", batch_date, STAGING_TABLES["stg_deliveries"][0])
-        events = tr.transform_events(
-            day["event_feed"], delivered.withColumn("batch_date", F.lit(batch_date).cast("date"))
-        )
-        later["delivery_events"] = lambda: wh.write_batch("delivery_events", batch_date, events)
     snapshots = {
         "drivers": tr.snapshot_drivers(day["driver_feed"]),
         "vehicles": tr.snapshot_vehicles(day["vehicle_feed"]),
         "locations": tr.snapshot_locations(day["location_feed"]),
     }
-    for name, snap in snapshots.items():
-        if name in chosen:
-            later[name] = lambda n=name, df=snap: wh.write_batch(n, batch_date, df)
-    _in_parallel(later)
+
+    def write_deliveries_then_events() -> None:
+        if "deliveries" in chosen:
+            wh.write_batch("deliveries", batch_date, processed)
+        if "delivery_events" in chosen:
+            delivered = wh.read_batch("deliveries", batch_date, STAGING_TABLES["stg_deliveries"][0])
+            delivered = delivered.withColumn("batch_date", F.lit(batch_date).cast("date"))
+            wh.write_batch("delivery_events", batch_date, tr.transform_events(day["event_feed"], delivered))
+
+    writes = {name: (lambda n=name: wh.write_batch(n, batch_date, snapshots[n])) for name in snapshots if name in chosen}
+    _in_parallel({"deliveries": write_deliveries_then_events} | writes)
+    for name in chosen:
+        raw, kept = raw_counts[DATASETS[name][2]], wh.row_counts[wh.batch_table(name, batch_date)]
+        log.info("%s %s: %d raw, %d processed, %d dropped", batch_date, name, raw, kept, raw - kept)
     hook("transform")
+    return raw_counts
 
+
+def publish_batch(
+    batch_date,
+    raw_counts: dict[str, int],
+    wh: Warehouse,
+    datasets: Sequence[str] | None = None,
+    stop_after: Callable[[str], None] | None = None,
+) -> tuple[dict, dict[str, DataFrame]]:
+    """Load one prepared date into staging and rebuild the models.
+
+    Returns the date's summary, still without its data tests, and the models.
+    """
+    hook = stop_after or (lambda step: None)
     wh.ensure_staging_tables()
 
     def load(name: str) -> int:
@@ -211,29 +224,53 @@ def run_batch(
         source = wh.read_batch(name, batch_date, STAGING_TABLES[table][0])
         return wh.upsert(table, source, [key])
 
-    loaded = load_each(load, chosen)
+    loaded = load_each(load, list(datasets or DATASETS))
     hook("stage")
 
     tables = build_models(wh)
     hook("models")
 
-    seen = wh.replace("data_quality_report", data_quality_suite(tables),
-                      observe={"failed": F.count_if(F.col("failures") > 0)})
-    failed = seen["failed"]
-    hook("quality")
-
-    counts = wh.row_counts.get("stg_deliveries")
-    if counts is None:
-        counts = wh.table("stg_deliveries").count()
+    staged = wh.row_counts.get("stg_deliveries")
     return {
         "batch_date": _as_date(batch_date),
         "raw_deliveries": int(raw_counts["delivery_feed"]),
         "raw_events": int(raw_counts["event_feed"]),
         "processed_deliveries": int(loaded.get("deliveries", 0)),
         "processed_events": int(loaded.get("delivery_events", 0)),
-        "staged_deliveries": int(counts),
-        "failed_checks": int(failed),
-    }
+        "staged_deliveries": int(wh.table("stg_deliveries").count() if staged is None else staged),
+    }, tables
+
+
+def report_quality(tables: dict[str, DataFrame], wh: Warehouse, stop_after: Callable[[str], None] | None = None) -> int:
+    """Write the report of all data tests over ``tables``; returns how many failed.
+
+    ``tables`` stay as they were when read, also while later versions are published.
+    """
+    seen = wh.replace("data_quality_report", data_quality_suite(tables),
+                      observe={"failed": F.count_if(F.col("failures") > 0)})
+    if stop_after:
+        stop_after("quality")
+    return int(seen["failed"])
+
+
+def run_batch(
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    batch_date,
+    wh: Warehouse,
+    datasets: Sequence[str] | None = None,
+    stop_after: Callable[[str], None] | None = None,
+) -> dict:
+    """Run the whole daily batch for one date and return its summary row.
+
+    ``datasets`` limits extraction and loading to a subset of the five
+    datasets. ``stop_after(step)`` is called after each step and may raise to
+    end the run there. Validation failure stops the date before transform;
+    a failing data test does not stop it (the report is still written).
+    """
+    raw_counts = prepare_batch(spark, feeds, batch_date, wh, datasets, stop_after)
+    summary, tables = publish_batch(batch_date, raw_counts, wh, datasets, stop_after)
+    return summary | {"failed_checks": report_quality(tables, wh, stop_after)}
 
 
 def run_batch_from_landing(
@@ -274,21 +311,43 @@ def run_daily_batches(
 ) -> list[dict]:
     """Run :func:`run_batch` for each date in turn and collect the summaries.
 
+    Dates are loaded strictly in order. While one date is loaded, the next ones are
+    already validated and transformed, and the models before it are tested.
     A date that fails validation changes no table and does not stop later dates;
     its summary has nothing processed and no checks.
     """
-    out = []
-    for d in dates:
-        hook = (lambda step, d=d: stop_after(d, step)) if stop_after else None
-        try:
-            out.append(run_batch(spark, feeds, d, wh, stop_after=hook))
-        except BatchValidationError as error:
-            log.warning("%s", error)
-            raw = error.raw_counts
-            out.append({
-                "batch_date": d, "raw_deliveries": raw["delivery_feed"], "raw_events": raw["event_feed"], "processed_deliveries": 0,
-                "processed_events": 0, "staged_deliveries": out[-1]["staged_deliveries"] if out else 0, "failed_checks": None,
-            })
+    dates, out = list(dates), []
+    hooks = [(lambda step, d=d: stop_after(d, step)) if stop_after else None for d in dates]
+    with ThreadPoolExecutor(AHEAD) as preparing, ThreadPoolExecutor(1) as testing:
+        prepared, tested = [], None
+
+        def prepare_next() -> None:
+            if len(prepared) < len(dates):
+                i = len(prepared)
+                prepared.append(preparing.submit(prepare_batch, spark, feeds, dates[i], wh, None, hooks[i]))
+
+        for _ in range(AHEAD):
+            prepare_next()
+        for i, d in enumerate(dates):
+            try:
+                raw = prepared[i].result()
+            except BatchValidationError as error:
+                log.warning("%s", error)
+                raw = error.raw_counts
+                out.append({
+                    "batch_date": d, "raw_deliveries": raw["delivery_feed"], "raw_events": raw["event_feed"], "processed_deliveries": 0,
+                    "processed_events": 0, "staged_deliveries": out[-1]["staged_deliveries"] if out else 0, "failed_checks": None,
+                })
+                prepare_next()
+                continue
+            prepare_next()
+            summary, tables = publish_batch(d, raw, wh, None, hooks[i])
+            out.append(summary)
+            if tested:
+                tested[0]["failed_checks"] = tested[1].result()
+            tested = summary, testing.submit(report_quality, tables, wh, hooks[i])
+        if tested:
+            tested[0]["failed_checks"] = tested[1].result()
     return out
 
 
