@@ -28,6 +28,8 @@ from parcelflow.llm.tables import read_table, saved
 SEQUENCE, END = 4096, 1
 #: Words whose ids a worker remembers; then it starts afresh.
 REMEMBERED = 3_000_000
+#: New words tokenised in one call, which needs some two kilobytes for each.
+TOGETHER = 8_000
 #: Parts in which documents of one size are ranked.
 SHARDS = 256
 
@@ -51,13 +53,13 @@ class WordIds:
         self.ids, self.used = np.zeros(1 << 20, np.int32), 0
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Tokenise new words in one text, kept apart by a special token."""
+        """Tokenise new words, many in one text, kept apart by a special token."""
         odd = [i for i, w in enumerate(words) if _APART in w]
         alone = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in odd]
         for i in odd:
             words[i] = ""
-        text = _APART + f" {_APART} ".join(words)
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        texts = (_APART + f" {_APART} ".join(words[i : i + TOGETHER]) for i in range(0, len(words), TOGETHER))
+        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.int32) for t in texts])
         begin = np.flatnonzero(ids == self.apart) + 1
         count = np.diff(np.append(begin, len(ids) + 1)) - 1
         for i, own in zip(odd, alone):
