@@ -114,3 +114,14 @@ def test_validation_stops_a_date_with_an_empty_feed(spark):
     with pytest.raises(pipeline.BatchValidationError):
         pipeline.run_batch(spark, feeds, dirty_batch.BATCH, wh)
     assert not wh.exists(Warehouse.batch_table("deliveries", dirty_batch.BATCH))
+
+
+def test_a_date_with_an_empty_feed_does_not_stop_later_dates(spark):
+    days = [dt.date(2026, 9, 19), dt.date(2026, 9, 20)]
+    first, second = (dirty_batch.feeds(spark, d) for d in days)
+    first["vehicle_feed"] = first["vehicle_feed"].limit(0)
+    feeds = {name: first[name].unionByName(second[name]) for name in first}
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="parcelflow-skipped-"))
+    skipped, loaded = pipeline.run_daily_batches(spark, feeds, wh, days)
+    assert (skipped["processed_deliveries"], skipped["staged_deliveries"], skipped["failed_checks"]) == (0, 0, None)
+    assert loaded["staged_deliveries"] == loaded["processed_deliveries"] > 0 and loaded["failed_checks"] == 3
