@@ -6,8 +6,8 @@
    thousand documents gives a thousand matches and not a million.
 3. Chains: matches of two documents that follow one another in both are joined,
    less a cost for gaps; a Fenwick tree finds the best predecessor.
-4. Chains are aligned on the words themselves and extended in both directions
-   over single changed words.
+4. Chains are aligned on the words themselves. Passages are the stretches with
+   enough equal words; text of its own between two of them belongs to neither.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from parcelflow.llm.tables import read_table, saved, small
 SEED_WORDS, WINNOW = 8, 24
 #: Shortest passage, least share of equal words in it.
 PASSAGE_WORDS, IDENTITY = 50, 0.8
-GAP_COST, CHANGED, GIVE_UP = 0.2, -3, 24
+#: More changed words in a row than these are text of its own, which ends a passage.
+CHANGED_WORDS = 5
+GAP_COST, CHANGED = 0.2, -3
 #: Words around a chain that its alignment may reach; ranges are rounded to it, so that chains share them.
 MARGIN = 64
 
@@ -151,33 +153,79 @@ def _slices(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([part.column(0).take(take), *(pa.array([r[k] for r in rows], pa.int32()) for k in (1, 2)), pa.array([r[3] for r in rows], pa.binary())], ["doc_id", "low", "high", "words"])
 
 
-def _grow(equal: np.ndarray) -> tuple[int, int]:
-    """How far a match goes on along ``equal`` words, and how many of them are equal."""
-    if not len(equal) or not equal.any():
-        return 0, 0
-    score = np.cumsum(np.where(equal, 1, CHANGED))
-    lost = np.flatnonzero(np.maximum(np.maximum.accumulate(score), 0) - score > GIVE_UP)
-    score = score[: lost[0]] if len(lost) else score
-    best = int(np.argmax(score))
-    return (best + 1, int(equal[: best + 1].sum())) if score[best] > 0 else (0, 0)
-
-
-def align(words: np.ndarray, others: np.ndarray, segments: list[tuple[int, int, int]]) -> tuple[int, int, int, int, int]:
-    """(start, end, start in the other, end there, equal words) of a chain after extending its segments."""
-    spans, equal = [], 0
-    for start, other, length in segments:
-        shift = start - other
-        a, b = max(0, shift), min(len(words), len(others) + shift)
-        same = words[a:b] == others[a - shift : b - shift]
-        begin = start - a
-        if spans:  # Words that an earlier segment took are not counted again.
-            begin = max(begin, spans[-1][1] - a)
-        end = max(begin, start - a + length)
-        left, n_left = _grow(same[(spans[-1][1] - a if spans and spans[-1][1] > a else 0) : begin][::-1])
-        right, n_right = _grow(same[end:])
-        equal += n_left + int(same[begin:end].sum()) + n_right
-        spans.append((a + begin - left, a + end + right, a + begin - left - shift, a + end + right - shift))
-    return spans[0][0], spans[-1][1], spans[0][2], spans[-1][3], equal
+def align(words: np.ndarray, others: np.ndarray, segments: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both texts side by side along a chain: (place, place in the other, equal) of every column.
+
+    Between two segments the texts are read on from the one and back from the
+    other, with all inserted words where that leaves most words equal.
+    """
+    start, other, _ = segments[0]
+    back = min(start, other)
+    at, there, own, ref = start - back, other - back, [], []
+
+    def on(n: int, m: int) -> None:
+        """Go on by n words here and m there; either both are equal or one is 0."""
+        nonlocal at, there
+        own.append(np.arange(at, at + n) if n else np.full(m, at))
+        ref.append(np.arange(there, there + m) if m else np.full(n, there))
+        inserted.append(np.full(max(n, m), n != m))
+        at, there = at + n, there + m
+
+    inserted: list[np.ndarray] = []
+    for (start, other, length), (next_start, next_other, _) in zip(segments, segments[1:]):
+        on(start + length - at, start + length - at)
+        n, m = next_start - at, next_other - there
+        both = min(n, m)
+        before = words[at : at + both] == others[there : there + both]
+        after = words[next_start - both : next_start] == others[next_other - both : next_other]
+        turn = int(np.argmax(np.concatenate([[0], np.cumsum(before.astype(int) - after)])))
+        on(turn, turn)
+        if n != m:
+            on(n - both, m - both)
+        on(both - turn, both - turn)
+    rest = min(len(words) - at, len(others) - there)
+    on(rest, rest)
+    places, theirs, gap = np.concatenate(own), np.concatenate(ref), np.concatenate(inserted)
+    equal = ~gap
+    equal[equal] = words[places[equal]] == others[theirs[equal]]
+    return places, theirs, equal
+
+
+def _best_stretch(equal: np.ndarray) -> tuple[int, int] | None:
+    """The stretch with the best score, or else the longest one, that has enough equal words; it begins and ends with one."""
+    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, CHANGED))])
+    end = int(np.argmax(score - np.minimum.accumulate(score)))
+    start = end - int(np.argmin(score[: end + 1][::-1]))
+    if end - start >= PASSAGE_WORDS and equal[start:end].mean() >= IDENTITY:
+        return start, end
+    # Whole numbers, so that sums are exact.
+    share = round(IDENTITY * 100)
+    score = np.concatenate([[0], np.cumsum(np.where(equal, 100 - share, -share))])
+    ends = np.where(np.concatenate([[False], equal]), score, np.iinfo(np.int64).min)
+    best = np.maximum.accumulate(ends[::-1])[::-1]
+    starts = np.flatnonzero(equal)
+    last = len(best) - 1 - np.searchsorted(best[::-1], score[starts], "left")
+    widest = int(np.argmax(last - starts))
+    start, end = int(starts[widest]), int(last[widest])
+    return (start, end) if end - start >= PASSAGE_WORDS else None
+
+
+def passages(equal: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of aligned words that are passages, split where more than CHANGED_WORDS in a row differ."""
+    hits = np.flatnonzero(equal)
+    if len(hits) < IDENTITY * PASSAGE_WORDS:
+        return []
+    breaks = np.flatnonzero(np.diff(hits) > CHANGED_WORDS + 1)
+    open_ = list(zip(hits[np.concatenate([[0], breaks + 1])].tolist(), (hits[np.concatenate([breaks, [len(hits) - 1]])] + 1).tolist()))
+    found = []
+    while open_:
+        a, b = open_.pop()
+        stretch = _best_stretch(equal[a:b]) if b - a >= PASSAGE_WORDS else None
+        if stretch:
+            start, end = a + stretch[0], a + stretch[1]
+            found.append((start, end))
+            open_ += [(a, start), (end, b)]
+    return sorted(found)
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,14 +233,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for r in batch.to_pylist():
             chain = (np.array(r["segments"]).reshape(-1, 3) - [r["low"], r["ref_low"], 0]).tolist()
-            words, others = np.frombuffer(r["words"], np.uint16), np.frombuffer(r["ref_words"], np.uint16)
-            # A chain across too much foreign text may still hold passages in its single segments.
-            for part in ([chain], [[segment] for segment in chain] if len(chain) > 1 else []):
-                fits = [(a, b, c, max(b - a, d - c), equal) for a, b, c, d, equal in (align(words, others, x) for x in part)]
-                good = {(r["doc_id"], a + r["low"], b - a, r["ref"], c + r["ref_low"], equal / n) for a, b, c, n, equal in fits if b - a >= PASSAGE_WORDS and equal >= IDENTITY * n}
-                if good:
-                    rows += sorted(good)
-                    break
+            own, ref, equal = align(np.frombuffer(r["words"], np.uint16), np.frombuffer(r["ref_words"], np.uint16), chain)
+            for a, b in passages(equal):
+                n = int(own[b - 1] - own[a]) + 1
+                rows.append((r["doc_id"], int(own[a]) + r["low"], n, r["ref"], int(ref[a]) + r["ref_low"], float(equal[a:b].mean())))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["doc_id", "first_word", "n_words", "source_doc_id", "source_word", "identity"])
 
@@ -201,7 +245,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     """(doc_id, first_word, n_words, source_doc_id, source_word, identity) of every repeated passage.
 
     A passage of at least 50 words is reported for each document but the first
-    that has it, the source; passages of one document may overlap. Words are what
+    that has it, the source; passages of one document may overlap. At least 80% of
+    its words are equal, and no more than five in a row differ. Words are what
     white space separates, compared without the case of A-Z. Repeats within one
     document, null texts and rows without a doc_id give nothing.
     """
@@ -218,7 +263,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     slices = saved(slices.dropDuplicates(["doc_id", "low", "high"]))
     sources = slices.toDF("ref", "ref_low", "ref_high", "ref_words")
     both = chains.join(slices, ["doc_id", "low", "high"]).join(sources, ["ref", "ref_low", "ref_high"])
-    return both.mapInArrow(_passages, "doc_id long, first_word long, n_words long, source_doc_id long, source_word long, identity double")
+    return both.mapInArrow(_passages, "doc_id long, first_word long, n_words long, source_doc_id long, source_word long, identity double").distinct()
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

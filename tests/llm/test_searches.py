@@ -80,6 +80,19 @@ def test_repeats_are_found_and_cut(spark):
     assert kept == {1: 210, 2: 70, 3: 30, 4: 200, 5: 29, 6: 200, 7: 0, 8: 0, 9: 90, 11: 500}
 
 
+def _found(spark, rows):
+    return {(r["doc_id"], r["first_word"], r["n_words"], r["source_doc_id"]) for r in find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+
+def test_own_text_between_repeated_passages_is_kept(spark):
+    rng = random.Random(5)
+    header, footer, own = _words(rng, 200), _words(rng, 150), _words(rng, 80)
+    rows = [(1, f"{header} {_words(rng, 80)} {footer}"), (2, f"{header} {own} {footer}")]
+    assert _found(spark, rows) == {(2, 0, 200, 1), (2, 280, 150, 1)}
+    kept = {r["doc_id"]: r["text"] for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept[1] == rows[0][1] and kept[2].split() == own.split()
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 0.3, (300, 16)).round(3).tolist()
