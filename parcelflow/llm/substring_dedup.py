@@ -1,7 +1,7 @@
 """Find passages that repeat across documents, small changes included, and cut them out.
 
-1. Seeds: hashes of eight words in a row, thinned by winnowing, so that equal
-   passages keep equal seeds and 31 equal words always keep one.
+1. Seeds: hashes of six words around a free one, thinned by winnowing. A passage
+   with every fifth word changed still keeps most of its chances to share one.
 2. Every seed is matched with the first document that has it, so a passage in a
    thousand documents gives a thousand matches and not a million.
 3. Chains: matches of two documents that follow one another in both are joined,
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from parcelflow.llm import textbytes as tb
 from parcelflow.llm.tables import read_table, saved, small
 
-SEED_WORDS, WINNOW = 8, 24
+#: A seed is three words, any one, and three more.
+SEED_PART, SEED_WORDS, WINNOW = 3, 7, 3
 #: Shortest passage, least share of equal words in it.
 PASSAGE_WORDS, IDENTITY = 50, 0.8
 #: More changed words in a row than these are text of its own, which ends a passage.
@@ -57,20 +58,39 @@ def _word_hashes(texts: tb.Texts) -> tuple[np.ndarray, tb.Words]:
     return tb.hash_spans(lower.data, words.start, words.end), words
 
 
-def _seeds(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
-    hashes, words = _word_hashes(texts)
-    windows, first = tb.hash_windows(hashes, words.first, SEED_WORDS)
-    at = winnow(windows)
+def _once(keys: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Indices of the first and last of equal keys in each passage's length of a document.
+
+    Text that goes round in circles has a key again and again; these two span all between them.
+    """
+    block = at // PASSAGE_WORDS
+    order = np.lexsort((at, block, keys, doc))
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = np.any([x[order][1:] != x[order][:-1] for x in (doc, keys, block)], axis=0)
+    return order[new[:-1] | new[1:]]
+
+
+def _selected(hashes: np.ndarray, words: tb.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(seed, document, first word in it) of the selected seeds."""
+    parts, first = tb.hash_windows(hashes, words.first, SEED_PART)
+    seeds = np.full(len(parts), np.iinfo(np.uint64).max, np.uint64)
+    ahead = SEED_WORDS - SEED_PART
+    seeds[:-ahead] = tb.mix(parts[:-ahead] * np.uint64(3) + parts[ahead:])
+    at = winnow(seeds)
     doc = np.searchsorted(first, at, "right") - 1
-    long = words.counts[doc] >= SEED_WORDS
-    at, doc = at[long], doc[long]
-    # Text that goes round in circles has a seed again and again; once in a passage's length is enough.
-    block = (at - first[doc]) // PASSAGE_WORDS
-    order = np.lexsort((at, block, windows[at], doc))
-    new = np.ones(len(at), bool)
-    new[1:] = np.any([np.diff(x[order]) != 0 for x in (doc, windows[at].view(np.int64), block)], axis=0)
-    at, doc = at[order][new], doc[order][new]
-    return pa.RecordBatch.from_arrays([pa.array(windows[at].view(np.int64)), part.column(0).take(pa.array(doc)), pa.array((at - first[doc]).astype(np.int32))], ["seed", "doc_id", "at"])
+    whole = at - first[doc] + SEED_WORDS <= words.counts[doc]
+    at, doc = at[whole], doc[whole]
+    return seeds[at], doc, at - first[doc]
+
+
+def _table(keys: np.ndarray, doc: np.ndarray, at: np.ndarray, part: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), part.column(0).take(pa.array(doc)), pa.array(at.astype(np.int32))], ["seed", "doc_id", "at"])
+
+
+def _seeds(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
+    seeds, doc, at = _selected(*_word_hashes(texts))
+    kept = _once(seeds, doc, at)
+    return _table(seeds[kept], doc[kept], at[kept], part)
 
 
 def best_chains(starts: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
@@ -122,12 +142,21 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, ref, matches = (batch.column(c) for c in ("doc_id", "ref", "matches"))
         pair = np.repeat(np.arange(len(batch)), matches.value_lengths().to_numpy())
         flat = matches.flatten()
-        at, other = (flat.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-        new = np.ones(len(at), bool)
-        new[1:] = (pair[1:] != pair[:-1]) | (at[1:] - other[1:] != at[:-1] - other[:-1]) | (at[1:] - at[:-1] > 2 * WINNOW)
+        at, other, length = (flat.field(i).to_numpy().astype(np.int64) for i in (0, 1, 2))
+        order = np.lexsort((at, at - other, pair))
+        pair, at, other, end = pair[order], at[order], other[order], (at + length)[order]
+        line = np.ones(len(at), bool)
+        line[1:] = (pair[1:] != pair[:-1]) | (at[1:] - other[1:] != at[:-1] - other[:-1])
+        base = np.cumsum(line) << 32
+        reach = np.maximum.accumulate(base + end) - base
+        new = line.copy()
+        new[1:] |= at[1:] - reach[:-1] > MARGIN // 2
         head = np.flatnonzero(new)
-        tail = np.concatenate([head[1:], [len(at)]]) - 1
-        starts, others, lengths = at[head], other[head], at[tail] - at[head] + SEED_WORDS
+        tail = np.concatenate([head[1:], [len(at)]])[: len(head)] - 1
+        lengths = reach[tail] - at[head]
+        order = np.lexsort((other[head], at[head], pair[head]))
+        head, lengths = head[order], lengths[order]
+        starts, others = at[head], other[head]
         bounds = np.searchsorted(pair[head], np.arange(len(batch) + 1))
         rows = []
         for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
@@ -254,7 +283,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     seeds = documents.mapInArrow(tb.table_map(_seeds), "seed long, doc_id long, at int")
     first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("seed"))
     matched = seeds.withColumn("first", first).filter("doc_id <> first.doc_id").groupBy("doc_id", F.col("first.doc_id").alias("ref"))
-    matched = matched.agg(F.sort_array(F.collect_set(F.struct("at", F.col("first.at").alias("other")))).alias("matches"))
+    matched = matched.agg(F.collect_set(F.struct("at", F.col("first.at").alias("other"), F.lit(SEED_WORDS).alias("n"))).alias("matches"))
     chains = saved(matched.mapInArrow(_chains, "doc_id long, ref long, low int, high int, ref_low int, ref_high int, segments array<int>"))
     own = chains.select("doc_id", "low", "high")
     wanted = own.unionByName(chains.select(F.col("ref").alias("doc_id"), F.col("ref_low").alias("low"), F.col("ref_high").alias("high"))).distinct()

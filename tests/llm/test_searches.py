@@ -93,6 +93,18 @@ def test_own_text_between_repeated_passages_is_kept(spark):
     assert kept[1] == rows[0][1] and kept[2].split() == own.split()
 
 
+def test_passages_with_regular_changes_are_found(spark):
+    rng, rows, want = random.Random(6), [], set()
+    for i, (n, every) in enumerate([(60, 20), (60, 15), (60, 10), (100, 10)] * 10):
+        words = _words(rng, n).split()
+        changed = [_words(rng, 1) if k % every == every // 2 else w for k, w in enumerate(words)]
+        rows += [(i, " ".join(words)), (100 + i, f"{_words(rng, 30)} {' '.join(changed)} {_words(rng, 30)}")]
+        want.add((100 + i, 30, n, i))
+    halves = _words(rng, 45), _words(rng, 45), _words(rng, 30)
+    rows += [(98, " ".join([*halves[:2], _words(rng, 40), halves[2]])), (99, " ".join([halves[0], "inserted", halves[1], _words(rng, 40), halves[2]]))]
+    assert _found(spark, rows) == want | {(99, 0, 91, 98)}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 0.3, (300, 16)).round(3).tolist()
