@@ -4,9 +4,12 @@
    with every fifth word changed still keeps most of its chances to share one.
 2. Every seed is matched with the first document that has it, so a passage in a
    thousand documents gives a thousand matches and not a million.
-3. Chains: matches of two documents that follow one another in both are joined,
+3. That document may hold only a part of the passage. So all runs of 50 words
+   whose seeds occur elsewhere are also matched as a whole, with the first
+   document that has all 50.
+4. Chains: matches of two documents that follow one another in both are joined,
    less a cost for gaps; a Fenwick tree finds the best predecessor.
-4. Chains are aligned on the words themselves. Passages are the stretches with
+5. Chains are aligned on the words themselves. Passages are the stretches with
    enough equal words; text of its own between two of them belongs to neither.
 """
 
@@ -93,6 +96,30 @@ def _seeds(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
     return _table(seeds[kept], doc[kept], at[kept], part)
 
 
+def _whole_passages(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
+    """Hashes of all runs of 50 words that another document may have: those whose seeds are all ``shared``."""
+    hashes, words = _word_hashes(texts)
+    seeds, doc, at = _selected(hashes, words)
+    shared = part.column("shared")
+    owner = np.repeat(np.arange(len(part)), shared.value_lengths().to_numpy())
+    place = words.first[doc] + at
+    known = np.isin(place, words.first[owner] + shared.flatten().to_numpy())
+    alone = np.zeros(len(hashes) + 1, np.int64)
+    alone[place[~np.isin(seeds, seeds[known])] + 1] = 1
+    alone = np.cumsum(alone)
+    runs, first = tb.hash_windows(hashes, words.first, PASSAGE_WORDS)
+    doc = np.repeat(np.arange(len(part)), np.diff(first))
+    at = np.arange(len(runs)) - first[doc]
+    long = words.counts[doc] >= PASSAGE_WORDS
+    runs, doc, at = runs[long], doc[long], at[long]
+    # Words beyond a run decide whether the seeds at its very ends are selected; those say nothing.
+    begin = words.first[doc] + at + WINNOW - 1
+    some = alone[begin] == alone[begin + PASSAGE_WORDS - SEED_WORDS + 1 - 2 * (WINNOW - 1)]
+    runs, doc, at = runs[some], doc[some], at[some]
+    kept = _once(runs, doc, at)
+    return _table(runs[kept], doc[kept], at[kept], part)
+
+
 def best_chains(starts: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
     """Chains of segments that rise in both texts; segments are sorted by ``starts``.
 
@@ -281,9 +308,15 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     seeds = documents.mapInArrow(tb.table_map(_seeds), "seed long, doc_id long, at int")
-    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("seed"))
-    matched = seeds.withColumn("first", first).filter("doc_id <> first.doc_id").groupBy("doc_id", F.col("first.doc_id").alias("ref"))
-    matched = matched.agg(F.collect_set(F.struct("at", F.col("first.at").alias("other"), F.lit(SEED_WORDS).alias("n"))).alias("matches"))
+    each = Window.partitionBy("seed")
+    first = F.min(F.struct("doc_id", "at")).over(each)
+    shared = seeds.withColumn("first", first).withColumn("last", F.max("doc_id").over(each)).filter("last <> first.doc_id")
+    shared = saved(shared.select("doc_id", "at", F.col("first.doc_id").alias("ref"), F.col("first.at").alias("other"), F.lit(SEED_WORDS).alias("n")))
+    places = saved(shared.groupBy("doc_id").agg(F.collect_set("at").alias("shared")))
+    runs = documents.join(small(places, shared.count() // 4), "doc_id").mapInArrow(tb.table_map(_whole_passages), "seed long, doc_id long, at int")
+    runs = runs.withColumn("first", first).select("doc_id", "at", F.col("first.doc_id").alias("ref"), F.col("first.at").alias("other"), F.lit(PASSAGE_WORDS).alias("n"))
+    matched = shared.unionByName(runs).filter("doc_id <> ref").groupBy("doc_id", "ref")
+    matched = matched.agg(F.collect_set(F.struct("at", "other", "n")).alias("matches"))
     chains = saved(matched.mapInArrow(_chains, "doc_id long, ref long, low int, high int, ref_low int, ref_high int, segments array<int>"))
     own = chains.select("doc_id", "low", "high")
     wanted = own.unionByName(chains.select(F.col("ref").alias("doc_id"), F.col("ref_low").alias("low"), F.col("ref_high").alias("high"))).distinct()

@@ -105,6 +105,19 @@ def test_passages_with_regular_changes_are_found(spark):
     assert _found(spark, rows) == want | {(99, 0, 91, 98)}
 
 
+def test_part_of_a_passage_in_an_earlier_document_does_not_hide_it(spark):
+    rng, rows, want = random.Random(7), [], set()
+    for i in range(40):
+        words = _words(rng, 60).split()
+        rows += [(i, " ".join([*words[:30], _words(rng, 20)])), (100 + i, " ".join([_words(rng, 20), *words[30:]]))]
+        rows += [(200 + i, " ".join(words)), (300 + i, " ".join(words))]
+        want.add((300 + i, 0, 60, 200 + i))
+    rows += [(401, "la " * 45), (402, "la " * 70), (403, "la " * 333)]
+    found = _found(spark, rows)
+    assert {f for f in found if f[0] < 400} == want
+    assert {w for doc, at, n, _ in found if doc == 403 for w in range(at, at + n)} == set(range(333))
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 0.3, (300, 16)).round(3).tolist()
