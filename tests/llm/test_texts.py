@@ -92,6 +92,24 @@ def test_held_out_languages(spark, documents, odd):
     assert {r["lang_pred"] for r in language_id.score_languages(odd, None).collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    # Sixty made-up languages, each with letters of its own; the last has least text.
+    rows = [(i, f"l{i:02}", " ".join(chr(0x4E00 + 40 * i + (j * k) % 37) * 2 for j in range(1, 90 - i) for k in (1, 2))) for i in range(60)]
+    texts = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = language_id.score_languages(texts, language_id.learn(texts)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, lang, _ in rows}
+
+
+def test_joined_model_equals_the_broadcast_one(spark, documents, odd):
+    some = documents.filter("doc_id % 20 = 0")
+    texts = some.select("doc_id", "text").unionByName(odd.filter("doc_id <> 5").selectExpr("-doc_id as doc_id", "text"))
+    small, joined = (language_id.learn(some, cells) for cells in (language_id.BROADCAST_CELLS, 0))
+    assert isinstance(joined, language_id.JoinedModel)
+    a, b = (sorted(map(tuple, language_id.score_languages(texts, model).collect())) for model in (small, joined))
+    assert [(r[0], r[1], r[4]) for r in a] == [(r[0], r[1], r[4]) for r in b]
+    assert np.allclose([r[2:4] for r in a], [r[2:4] for r in b], atol=1e-3)
+
+
 def test_held_out_quality(spark, documents, odd):
     labels = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
