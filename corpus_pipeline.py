@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm import best_fit, jaccard_join, mixing, quality, substring_dedup
-from parcelflow.llm.tables import ensure_checkpoints, read_table
+from parcelflow.llm.tables import ensure_checkpoints, read_table, saved
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,10 +22,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar documents."""
-    groups = jaccard_join.similar_groups(docs)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of similar documents, the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may be missing or repeated.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = jaccard_join.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    ids = rows.select("_row", F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    first = groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row").groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

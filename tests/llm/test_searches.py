@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from parcelflow.llm.components import components
 from parcelflow.llm.jaccard_join import similar_groups
 from parcelflow.llm.substring_dedup import find_repeats, remove_repeats
@@ -57,6 +58,14 @@ def test_similar_groups_equal_brute_force(spark, texts):
     assert similar_groups(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_words(rng, 40) for _ in range(4))
+    rows = [(None, a), (7, a), (3, a), (3, a), (5, b), (5, b), (None, c), (None, c), (5, d)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 4 and {tuple(r) for r in kept} == {(3, a), (5, b), (None, c), (5, d)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = components(links).collect()
