@@ -1,7 +1,8 @@
 """Phrases whose words stand together more often than chance, counted with weighted acyclic automata.
 
 1. Words are counted for each language. Their text is kept once, here; phrases
-   are sequences of word hashes until the last step.
+   are sequences of word hashes until the last step. Phrases with a rare word are
+   rare themselves, so later steps leave such words out.
 2. Each task sorts the phrases of a few million words and builds a transducer from
    phrases to counts: a state for every two words, with an arc for each third word.
    States with equal arcs are one state. The transducer is cut by prefix range.
@@ -13,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +38,9 @@ _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 _BETWEEN = _BREAKS.copy()
 _BETWEEN[[0x20, 0x09]] = True
 
+#: Bits of the table that tells tasks which words are frequent, 8 MB at any size of the corpus.
+_TABLE_BITS = 26
+
 _WORDS = "lang string, word long, text string, f long"
 _BLOB = ["words", "first", "second", "weight", "state", "begin", "third", "arc_weight"]
 
@@ -103,11 +108,19 @@ class Transducer:
     third: np.ndarray
     arc_weight: np.ndarray
 
-    def cut(self, keep: np.ndarray) -> Transducer:
-        """The part with these prefixes."""
-        place = np.cumsum(keep) - 1
-        arcs = keep[self.source]
-        return Transducer(self.first[keep], self.second[keep], self.weight[keep], place[self.source[arcs]], self.third[arcs], self.arc_weight[arcs])
+    def sorted_by(self, part: np.ndarray) -> tuple[Transducer, np.ndarray]:
+        """The same phrases with their prefixes ordered by ``part``, and ``part`` in that order."""
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        source = place[self.source]
+        arcs = np.argsort(source, kind="stable")
+        return Transducer(self.first[order], self.second[order], self.weight[order], source[arcs], self.third[arcs], self.arc_weight[arcs]), part[order]
+
+    def between(self, a: int, b: int) -> Transducer:
+        """The part with prefixes from ``a`` up to ``b``."""
+        i, j = np.searchsorted(self.source, [a, b])
+        return Transducer(self.first[a:b], self.second[a:b], self.weight[a:b], self.source[i:j] - a, self.third[i:j], self.arc_weight[i:j])
 
     def pack(self) -> list[bytes]:
         """Arrays as bytes: words are numbered, and prefixes with equal arcs share a state."""
@@ -168,16 +181,21 @@ def unite(parts: list[Transducer]) -> Transducer:
     return _determine(join("first"), join("second"), join("weight"), source, join("third"), join("arc_weight"))
 
 
-def _transducers(bits: int):
-    """Transducers by prefix range; there are ``4 ** bits`` ranges."""
+def _transducers(ranges: int, frequent: np.ndarray):
+    """Transducers by prefix range; first and second words fall into ``ranges`` ranges each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, hashes, joined, _ in _shards(batches):
+            bit = hashes >> np.uint64(64 - _TABLE_BITS)
+            often = (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+            joined[:-1] &= often[:-1] & often[1:]
             whole = build(hashes, joined)
-            top = lambda h: (h >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(h), np.int64)
-            part = (top(whole.first) << bits) + top(whole.second)
-            for cell in np.unique(part).tolist():
-                blob = whole.cut(part == cell).pack()
+            place = lambda h: ((h >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            part = place(whole.first) * ranges + place(whole.second)
+            whole, part = whole.sorted_by(part)
+            cells, begin = np.unique(part, return_index=True)
+            for cell, a, b in zip(cells.tolist(), begin, [*begin[1:], len(part)]):
+                blob = whole.between(a, b).pack()
                 yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([cell], pa.int64()), *(pa.array([b], pa.binary()) for b in blob)], ["lang", "cell", *_BLOB])
 
     return run
@@ -225,17 +243,25 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word").agg(F.min("text").alias("text"), F.sum("f").alias("f"))
 
 
-def frequent_phrases(documents: DataFrame, words: int) -> DataFrame:
+def _word_table(known: DataFrame) -> np.ndarray:
+    """A bit for every leading part of a word hash that ``known`` has; at most 2**20 rows reach the driver."""
+    bit = F.shiftrightunsigned("word", 64 - _TABLE_BITS)
+    rows = known.groupBy(F.shiftrightunsigned(bit, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(word, {64 - _TABLE_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << (_TABLE_BITS - 6), np.uint64)
+    table[rows["slot"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return table
+
+
+def frequent_phrases(documents: DataFrame, known: DataFrame, words: int) -> DataFrame:
     """(lang, first, second, third, a, prefix) of all phrases with ``a`` of 10 or more places.
 
-    ``words`` is the number of words in ``documents``. ``third`` is null in phrases of
-    two words, and ``prefix`` is the count of the first two.
+    ``known`` has the frequent words, ``words`` is the number of all words in
+    ``documents``. ``third`` is null in phrases of two words, and ``prefix`` is the
+    count of the first two.
     """
-    bits = 0
-    while 4**bits * SHARD_WORDS < words:
-        bits += 1
+    ranges = max(1, math.ceil(math.sqrt(words / SHARD_WORDS)))
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    shards = texts.mapInArrow(_transducers(bits), "lang string, cell long, " + ", ".join(f"{name} binary" for name in _BLOB))
+    shards = texts.mapInArrow(_transducers(ranges, _word_table(known)), "lang string, cell long, " + ", ".join(f"{name} binary" for name in _BLOB))
     ranges = shards.repartition("lang", "cell").sortWithinPartitions("lang", "cell")
     return ranges.mapInArrow(_frequent, "lang string, first long, second long, third long, a long, prefix long")
 
@@ -255,8 +281,8 @@ def collocations(documents: DataFrame, top: int = REPORTED) -> DataFrame:
     """
     words = saved(count_words(documents))
     totals = saved(words.groupBy("lang").agg(F.sum("f").alias("n")))
-    phrases = saved(frequent_phrases(documents, totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]))
     known = saved(words.filter(F.col("f") >= LEAST_COUNT))
+    phrases = saved(frequent_phrases(documents, known, totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]))
     count = known.count()
     part = lambda name, as_: small(known.select("lang", F.col("word").alias(name), F.col("f").alias(as_)), count)
 
