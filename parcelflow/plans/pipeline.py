@@ -26,12 +26,6 @@ from parcelflow.plans import transform as tr
 from parcelflow.plans.quality import data_quality_suite
 from parcelflow.schemas import STAGING_TABLES
 from parcelflow.sources.feeds import read_feeds
-from parcelflow.sources.landing import (
-    allow_repeated_json_keys,
-    audit_envelopes,
-    feeds_from_envelopes,
-    require_valid_envelopes,
-)
 from parcelflow.sources.tables import Warehouse, new_run_folder
 
 # Processed dataset -> (staging table, key column, feed table it comes from).
@@ -76,7 +70,15 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 class BatchValidationError(RuntimeError):
-    """A feed of the batch is empty, so the date must not be transformed."""
+    """The batch lacks input, so the date must not be transformed; ``raw_counts`` has the rows of each feed."""
+
+    def __init__(self, message: str, raw_counts: dict[str, int] | None = None):
+        super().__init__(message)
+        self.raw_counts = {table: 0 for _, _, table in DATASETS.values()} | (raw_counts or {})
+
+
+# The feeds of all dates, or a function that gives one date's feeds and the rows of each.
+Feeds = dict[str, DataFrame] | Callable[[date], tuple[dict[str, DataFrame], dict[str, int]]]
 
 
 class StopRequested(RuntimeError):
@@ -152,7 +154,7 @@ def _day(feeds: dict[str, DataFrame], batch_date) -> dict[str, DataFrame]:
 
 def prepare_batch(
     spark: SparkSession,
-    feeds: dict[str, DataFrame],
+    feeds: Feeds,
     batch_date,
     wh: Warehouse,
     datasets: Sequence[str] | None = None,
@@ -164,17 +166,17 @@ def prepare_batch(
     tables play no part, so dates may be prepared ahead of their turn.
     """
     chosen = list(datasets or DATASETS)
-    day = _day(feeds, batch_date)
     hook = stop_after or (lambda step: None)
-
-    tagged = [day[name].select(F.lit(name).alias("t")) for name in feeds]
-    raw_counts = {name: 0 for name in feeds}
-    raw_counts.update({r["t"]: r["count"] for r in reduce(DataFrame.unionByName, tagged).groupBy("t").count().collect()})
+    if callable(feeds):
+        day, raw_counts = feeds(batch_date)
+    else:
+        day = _day(feeds, batch_date)
+        tagged = [day[name].select(F.lit(name).alias("t")) for name in feeds]
+        raw_counts = {name: 0 for name in feeds}
+        raw_counts.update({r["t"]: r["count"] for r in reduce(DataFrame.unionByName, tagged).groupBy("t").count().collect()})
     empty = [DATASETS[d][2] for d in chosen if raw_counts[DATASETS[d][2]] == 0]
     if empty:
-        error = BatchValidationError(f"batch {batch_date}: empty feeds {empty}")
-        error.raw_counts = raw_counts
-        raise error
+        raise BatchValidationError(f"batch {batch_date}: empty feeds {empty}", raw_counts)
     hook("validate")
 
     snapshot_rows = sum(raw_counts[n] for n in ("driver_feed", "vehicle_feed", "location_feed"))
@@ -205,6 +207,14 @@ def prepare_batch(
     return raw_counts
 
 
+def staged_deliveries(wh: Warehouse) -> int:
+    """Rows of the staging deliveries as they are now."""
+    known = wh.row_counts.get("stg_deliveries")
+    if known is None:
+        known = wh.table("stg_deliveries").count() if wh.exists("stg_deliveries") else 0
+    return int(known)
+
+
 def publish_batch(
     batch_date,
     raw_counts: dict[str, int],
@@ -230,14 +240,13 @@ def publish_batch(
     tables = build_models(wh)
     hook("models")
 
-    staged = wh.row_counts.get("stg_deliveries")
     return {
         "batch_date": _as_date(batch_date),
         "raw_deliveries": int(raw_counts["delivery_feed"]),
         "raw_events": int(raw_counts["event_feed"]),
         "processed_deliveries": int(loaded.get("deliveries", 0)),
         "processed_events": int(loaded.get("delivery_events", 0)),
-        "staged_deliveries": int(wh.table("stg_deliveries").count() if staged is None else staged),
+        "staged_deliveries": staged_deliveries(wh),
     }, tables
 
 
@@ -255,7 +264,7 @@ def report_quality(tables: dict[str, DataFrame], wh: Warehouse, stop_after: Call
 
 def run_batch(
     spark: SparkSession,
-    feeds: dict[str, DataFrame],
+    feeds: Feeds,
     batch_date,
     wh: Warehouse,
     datasets: Sequence[str] | None = None,
@@ -273,25 +282,6 @@ def run_batch(
     return summary | {"failed_checks": report_quality(tables, wh, stop_after)}
 
 
-def run_batch_from_landing(
-    spark: SparkSession,
-    landed: DataFrame,
-    batch_date,
-    wh: Warehouse,
-    datasets: Sequence[str] | None = None,
-) -> dict:
-    """Validate one date's envelopes in the landing zone, then run the batch from them.
-
-    Every expected envelope of the date is audited first; any failure stops
-    the date before transform (after the full audit is known).
-    """
-    allow_repeated_json_keys(spark)
-    day = str(_as_date(batch_date))
-    audit = audit_envelopes(landed.filter(F.col("path").contains(f"/{day}/")))
-    require_valid_envelopes(audit)
-    return run_batch(spark, feeds_from_envelopes(landed, audit), batch_date, wh, datasets=datasets)
-
-
 def _as_date(value) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
 
@@ -304,7 +294,7 @@ def batch_dates(feeds: dict[str, DataFrame]) -> list:
 
 def run_daily_batches(
     spark: SparkSession,
-    feeds: dict[str, DataFrame],
+    feeds: Feeds,
     wh: Warehouse,
     dates: Iterable,
     stop_after: Callable[[object, str], None] | None = None,
@@ -336,7 +326,7 @@ def run_daily_batches(
                 raw = error.raw_counts
                 out.append({
                     "batch_date": d, "raw_deliveries": raw["delivery_feed"], "raw_events": raw["event_feed"], "processed_deliveries": 0,
-                    "processed_events": 0, "staged_deliveries": out[-1]["staged_deliveries"] if out else 0, "failed_checks": None,
+                    "processed_events": 0, "staged_deliveries": staged_deliveries(wh), "failed_checks": None,
                 })
                 prepare_next()
                 continue

@@ -114,8 +114,8 @@ stg_drivers AS (
 ),
 stg_vehicles AS (
   SELECT vehicle_id, type, capacity_kg FROM (
-    SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY batch_date DESC, type NULLS LAST, capacity_text NULLS LAST) AS rn
-    FROM (SELECT batch_date, vehicle_id, type, capacity_kg AS capacity_text,
+    SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY batch_date DESC, type NULLS LAST, capacity_kg NULLS LAST) AS rn
+    FROM (SELECT batch_date, vehicle_id, type, 
                  CAST(trunc(CASE WHEN regexp_full_match(trim(capacity_kg, E' \t\n\r'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                       THEN TRY_CAST(trim(capacity_kg, E' \t\n\r') AS DOUBLE) END) AS BIGINT) AS capacity_kg
           FROM vehicle_feed WHERE vehicle_id IS NOT NULL) s) t

@@ -80,7 +80,6 @@ def type_vehicles(vehicle_feed: DataFrame) -> DataFrame:
         "vehicle_id",
         "type",
         parse_capacity("capacity_kg").alias("capacity_kg"),
-        F.col("capacity_kg").alias("capacity_text"),
     )
 
 
@@ -241,10 +240,8 @@ def snapshot_drivers(driver_feed: DataFrame) -> DataFrame:
 
 
 def snapshot_vehicles(vehicle_feed: DataFrame) -> DataFrame:
-    """Per batch, one typed row per vehicle id (first by type, then capacity text)."""
-    typed = type_vehicles(vehicle_feed)
-    deduped = dedupe_snapshot(typed, "vehicle_id", ["type", "capacity_text"])
-    return deduped.drop("capacity_text")
+    """Per batch, one typed row per vehicle id (first by type, then capacity)."""
+    return dedupe_snapshot(type_vehicles(vehicle_feed), "vehicle_id", ["type", "capacity_kg"])
 
 
 def snapshot_locations(location_feed: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.sources.landing import allow_repeated_json_keys, envelope_path, json_text, parse_keeping_numbers
+from parcelflow.sources.landing import allow_repeated_json_keys, envelope_body, json_text, parse_keeping_numbers
+from parcelflow.sources.landing_folder import LandingFolder
 
 # Attempts a page gets before the fetch gives up.
 MAX_ATTEMPTS = 3
@@ -85,7 +86,7 @@ def page_status(responses: DataFrame) -> DataFrame:
 
 
 def build_envelopes(responses: DataFrame, status: DataFrame, ingested_at: F.Column | None = None) -> DataFrame:
-    """Landed files (path, body, size_bytes) for every successful (hub, entity).
+    """Envelopes (extraction_date, entity, hub, body) for every successful (hub, entity).
 
     Items keep page order and, within a page, the order sent. Item JSON is
     copied as text, so values are landed exactly as the feed sent them.
@@ -103,25 +104,8 @@ def build_envelopes(responses: DataFrame, status: DataFrame, ingested_at: F.Colu
     )
     records = F.concat_ws(",", F.transform(F.filter("parts", lambda p: p["n"] > 0), lambda p: p["inner"]))
     count = F.aggregate("parts", F.lit(0).cast("bigint"), lambda acc, p: acc + p["n"])
-    stamp = ingested_at if ingested_at is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
     day = F.date_format("extraction_date", "yyyy-MM-dd")
-    body = F.concat(
-        F.lit('{"entity": '), F.to_json(F.array(F.col("entity"))).substr(F.lit(2), F.length(F.to_json(F.array(F.col("entity")))) - 2),
-        F.lit(', "extraction_date": "'), day,
-        F.lit('", "ingestion_timestamp": "'), stamp,
-        F.lit('", "record_count": '), count.cast("string"),
-        F.lit(', "records": ['), records, F.lit("]}"),
-    )
-    out = grouped.select(envelope_path(F.col("entity"), day, F.col("hub")).alias("path"), body.alias("body"))
-    return out.withColumn("size_bytes", F.octet_length("body").cast("bigint"))
-
-
-def land(landing: DataFrame | None, envelopes: DataFrame) -> DataFrame:
-    """The landing table after replacing any envelope with the same path."""
-    if landing is None:
-        return envelopes
-    kept = landing.join(envelopes.select("path"), "path", "left_anti")
-    return kept.unionByName(envelopes.select(*landing.columns))
+    return grouped.select(day.alias("extraction_date"), "entity", "hub", envelope_body(F.col("entity"), day, count, records, ingested_at).alias("body"))
 
 
 class IngestError(RuntimeError):
@@ -134,17 +118,20 @@ def require_success(status: DataFrame) -> None:
         raise IngestError(f"{failed} entities of the paged feed failed")
 
 
-def ingest_api_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per (hub, entity) outcome of reading the paged feed; successful ones are landed.
+def ingest(responses: DataFrame, landing: LandingFolder) -> DataFrame:
+    """Land the envelopes of every entity that can be read, replacing earlier ones; returns the report of all.
 
-    Envelopes go to a landing table in a fresh run folder under the shared
-    work root; the returned frame is the status report.
+    Call :func:`require_success` on the report to end a run that lacks an entity.
     """
+    status = page_status(responses)
+    landing.land(build_envelopes(responses, status))
+    return status
+
+
+def ingest_api_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per (hub, entity) outcome of reading the paged feed; successful ones are landed in a fresh folder."""
     from parcelflow.sources.tables import new_run_folder
 
     allow_repeated_json_keys(spark)
     responses = spark.read.parquet(f"{root.rstrip('/')}/api_responses.parquet")
-    status = page_status(responses)
-    landed_at = new_run_folder(spark, "landing")
-    build_envelopes(responses, status).write.mode("errorifexists").parquet(landed_at)
-    return status
+    return ingest(responses, LandingFolder(spark, new_run_folder(spark, "landing")))
