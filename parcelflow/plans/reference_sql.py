@@ -525,3 +525,108 @@ DELIVERY_FEED_PROFILE = "\nUNION ALL\n".join(
 FROM delivery_feed GROUP BY batch_date"""
     for c in _PROFILED
 )
+
+
+def _daily_figures(row: str) -> str:
+    """The daily mart's figures over joined rows ``row``, whose columns are null where a day has none."""
+    averages = [("delivery_duration_minutes", "avg_delivery_duration_minutes"), ("delay_minutes", "avg_delay_minutes"),
+                ("delivery_attempts", "avg_delivery_attempts"), ("distance_km", "avg_distance_km")]
+    late = f"count(*) FILTER (WHERE {row}.is_late)"
+    return f"""count({row}.delivery_id) AS total_deliveries,
+  count(*) FILTER (WHERE {row}.delivery_status = 'DELIVERED') AS delivered_deliveries,
+  count(*) FILTER (WHERE {row}.delivery_status = 'FAILED') AS failed_deliveries,
+  {late} AS late_deliveries, {_pct(late, f"count({row}.delivery_id)")} AS late_delivery_rate_pct,
+  """ + ", ".join(f"{_r2(f'avg({row}.{c})')} AS {name}" for c, name in averages)
+
+
+# Staging as it stood after each batch, rebuilt from all earlier batches.
+INCREMENTAL_DAILY_METRICS = f"""
+SELECT * FROM (
+  WITH known AS (
+    SELECT cut, p.*, row_number() OVER (PARTITION BY cut, delivery_id ORDER BY p.batch_date DESC) AS version
+    FROM (SELECT DISTINCT batch_date AS cut FROM processed_deliveries) JOIN processed_deliveries p ON p.batch_date <= cut
+  ),
+  touched AS (
+    SELECT cut, delivery_day FROM known WHERE batch_date = cut
+    UNION
+    SELECT old.cut, old.delivery_day FROM known old JOIN known new USING (cut, delivery_id)
+    WHERE new.batch_date = cut AND old.version = 2
+  )
+  SELECT t.cut AS batch_date, t.delivery_day, {_daily_figures("k")}
+  FROM touched t LEFT JOIN known k ON k.cut = t.cut AND k.version = 1 AND k.delivery_day IS NOT DISTINCT FROM t.delivery_day
+  GROUP BY t.cut, t.delivery_day
+)"""
+
+_LOADED = {
+    "dim_driver": ("driver_feed", "driver_id"), "dim_vehicle": ("vehicle_feed", "vehicle_id"), "dim_location": ("location_feed", "location_id"),
+    "fact_delivery": ("processed_deliveries", "delivery_id"), "fact_delivery_event": ("processed_events", "event_id"),
+}
+STAGING_LOAD_SUMMARY = f"""
+SELECT * FROM (
+  WITH loads AS ({" UNION ALL ".join(f"SELECT DISTINCT '{name}' AS dataset, batch_date, {key} AS id FROM {table} WHERE {key} IS NOT NULL" for name, (table, key) in _LOADED.items())}),
+  marked AS (SELECT *, batch_date = min(batch_date) OVER (PARTITION BY dataset, id) AS fresh FROM loads),
+  days AS ({" UNION ".join(f"SELECT batch_date FROM {feed}" for feed in ("delivery_feed", "event_feed", "driver_feed", "vehicle_feed", "location_feed"))}),
+  counted AS (
+    SELECT days.batch_date, d.dataset, count(m.id) AS loaded_rows, count(*) FILTER (WHERE m.fresh) AS inserted_rows
+    FROM days CROSS JOIN (VALUES {", ".join(f"('{name}')" for name in _LOADED)}) d(dataset)
+    LEFT JOIN marked m ON m.batch_date = days.batch_date AND m.dataset = d.dataset
+    GROUP BY days.batch_date, d.dataset
+  )
+  SELECT batch_date, dataset, 'success' AS status, loaded_rows, inserted_rows, loaded_rows - inserted_rows AS updated_rows,
+    CAST(sum(inserted_rows) OVER (PARTITION BY dataset ORDER BY batch_date) AS BIGINT) AS staged_rows
+  FROM counted
+)"""
+
+_DASHBOARD = ["delivery_day", "zone", "region", "vehicle_type"]
+OPERATIONS_DASHBOARD = f"""
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _DASHBOARD)}) AS grouped_by,
+  delivery_day, zone, region, vehicle_type, count(*) AS total_deliveries,
+  count(*) FILTER (WHERE delivery_status = 'DELIVERED') AS delivered_deliveries,
+  count(*) FILTER (WHERE delivery_status = 'FAILED') AS failed_deliveries,
+  count(*) FILTER (WHERE is_late) AS late_deliveries, {_pct("count(*) FILTER (WHERE is_late)", "count(*)")} AS late_delivery_rate_pct,
+  {_r2("avg(delay_minutes)")} AS avg_delay_minutes, count(DISTINCT driver_id) AS active_drivers
+FROM (SELECT f.*, l.zone, d.region, v.vehicle_type FROM fact_delivery f
+  LEFT JOIN dim_location l ON l.location_id = f.delivery_location_id
+  LEFT JOIN dim_driver d ON d.driver_id = f.driver_id LEFT JOIN dim_vehicle v ON v.vehicle_id = f.vehicle_id)
+GROUP BY CUBE (delivery_day, zone, region, vehicle_type) HAVING count(*) > 0"""
+
+_SLIP = "epoch(date_trunc('second', actual_pickup_time)) - epoch(date_trunc('second', scheduled_pickup_time))"
+_DELAY = "epoch(date_trunc('second', actual_delivery_time)) - epoch(date_trunc('second', scheduled_delivery_time))"
+LATE_DELIVERY_CAUSES = f"""
+SELECT delivery_id, driver_id, pickup_location_id, delay_minutes, slip / 60 AS pickup_slip_minutes, (delay - slip) / 60 AS transit_overrun_minutes,
+  CASE WHEN slip IS NULL THEN 'unknown' WHEN slip > delay - slip THEN 'pickup' WHEN slip < delay - slip THEN 'transit' ELSE 'both' END AS cause
+FROM (SELECT *, {_SLIP} AS slip, {_DELAY} AS delay FROM fact_delivery WHERE is_late)"""
+
+_FINAL = "IN ('DELIVERED', 'FAILED', 'RETURNED', 'CANCELLED')"
+RECONCILE_DELIVERY_STATUS = f"""
+SELECT * FROM (
+  SELECT d.delivery_id, d.delivery_day, d.delivery_status, e.status AS event_status, e.event_timestamp AS event_at,
+    CASE WHEN d.delivery_status {_FINAL} AND e.status IS NULL THEN 'no_final_event'
+      WHEN d.delivery_status {_FINAL} AND d.delivery_status <> e.status THEN 'conflict'
+      WHEN NOT coalesce(d.delivery_status {_FINAL}, false) AND e.status IS NOT NULL THEN 'record_behind' END AS mismatch
+  FROM stg_deliveries d LEFT JOIN (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY event_timestamp DESC NULLS LAST, event_id DESC) AS place
+    FROM fact_delivery_event WHERE status {_FINAL}) e ON e.delivery_id = d.delivery_id AND e.place = 1
+) WHERE mismatch IS NOT NULL"""
+
+
+_TRIMMED = "trim(capacity_kg, E' \\t\\n\\r')"
+_CAPACITY = f"CAST(trunc(CASE WHEN regexp_full_match({_TRIMMED}, '{_NUM}') THEN TRY_CAST({_TRIMMED} AS DOUBLE) END) AS BIGINT)"
+_VEHICLES = f"(SELECT * REPLACE ({_CAPACITY} AS capacity_kg) FROM vehicle_feed)"
+_HIRED = "CASE WHEN regexp_full_match(hire_date, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(hire_date AS DATE) END"
+
+
+def _as_of(feed: str, key: str, fact_key: str, value: str, order: list[str]) -> str:
+    """The value of the newest snapshot row of a delivery's id on or before its day."""
+    return f"""(SELECT {value} FROM {feed} s WHERE s.{key} = f.{fact_key} AND s.batch_date <= f.delivery_day
+  ORDER BY s.batch_date DESC, {", ".join(f"{c} NULLS LAST" for c in order)} LIMIT 1)"""
+
+
+_PLACE = ["city", "zone", "latitude", "longitude"]
+FACT_DELIVERY_AS_OF = f"""
+SELECT delivery_id, delivery_day, driver_id, {_as_of("driver_feed", "driver_id", "driver_id", "region", ["name", _HIRED, "region"])} AS driver_region,
+  vehicle_id, {_as_of(_VEHICLES, "vehicle_id", "vehicle_id", "type", ["type", "capacity_kg"])} AS vehicle_type,
+  {_as_of(_VEHICLES, "vehicle_id", "vehicle_id", "capacity_kg", ["type", "capacity_kg"])} AS capacity_kg,
+  {_as_of("location_feed", "location_id", "pickup_location_id", "zone", _PLACE)} AS pickup_zone,
+  {_as_of("location_feed", "location_id", "delivery_location_id", "zone", _PLACE)} AS delivery_zone, delivery_status, is_late
+FROM stg_deliveries f"""
