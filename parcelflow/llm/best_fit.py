@@ -33,18 +33,24 @@ TOGETHER = 8_000
 #: Parts in which documents of one size are ranked.
 SHARDS = 256
 
-_APART = "<|startoftext|>"
+_MARKS = ".,;:!?"
+_IS_MARK = np.zeros(256, bool)
+_IS_MARK[list(_MARKS.encode())] = True
+_IS_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
 
 class WordIds:
     """Token ids of whole texts, with each distinct word tokenised once.
 
-    Right for tokenizers that drop white space and never join words across it.
+    Right for tokenizers that drop white space and never join words across it. If
+    they also part letters from marks and ignore case, words are told apart without both.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.apart = self.tokenizer.token_to_id(_APART)
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.parts_marks = all(ids(f"ab{m}{m}c") == ids("ab") + ids(f"{m}{m}c") for m in _MARKS)
+        self.ignores_case = ids("AbcXYZ") == ids("abcxyz")
         self.forget()
 
     def forget(self) -> None:
@@ -53,18 +59,17 @@ class WordIds:
         self.ids, self.used = np.zeros(1 << 20, np.int32), 0
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Tokenise new words, many in one text, kept apart by a special token."""
-        odd = [i for i, w in enumerate(words) if _APART in w]
-        alone = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in odd]
-        for i in odd:
-            words[i] = ""
-        texts = (_APART + f" {_APART} ".join(words[i : i + TOGETHER]) for i in range(0, len(words), TOGETHER))
-        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.int32) for t in texts])
-        begin = np.flatnonzero(ids == self.apart) + 1
-        count = np.diff(np.append(begin, len(ids) + 1)) - 1
-        for i, own in zip(odd, alone):
-            begin[i], count[i] = len(ids), len(own)
-            ids = np.append(ids, np.array(own, np.int32))
+        """Tokenise new words, many in one text; offsets tell which word a token belongs to."""
+        all_ids, counts = [], []
+        for at in range(0, len(words), TOGETHER):
+            some = words[at : at + TOGETHER]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            starts = np.concatenate([[0], np.cumsum([len(w) + 1 for w in some])])
+            offsets = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            all_ids.append(np.array(found.ids, np.int32))
+            counts.append(np.bincount(np.searchsorted(starts, offsets, "right") - 1, minlength=len(some)))
+        ids, count = np.concatenate(all_ids), np.concatenate(counts)
+        begin = np.cumsum(count) - count
         if self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + 2 * len(ids), np.int32)])
         self.ids[self.used : self.used + len(ids)] = ids
@@ -72,9 +77,25 @@ class WordIds:
         self.hashes, self.start, self.count = np.insert(self.hashes, at, hashes), np.insert(self.start, at, begin + self.used), np.insert(self.count, at, count)
         self.used += len(ids)
 
+    def words(self, texts: tb.Texts) -> tb.Words:
+        """Words of the texts; marks after a letter begin a word of their own if the tokenizer parts them too."""
+        words = tb.split_words(texts)
+        if not self.parts_marks or not len(words.start):
+            return words
+        begins, ends = np.zeros(len(texts.data) + 1, bool), np.zeros(len(texts.data) + 1, bool)
+        begins[words.start], ends[words.end] = True, True
+        cuts = np.flatnonzero(_IS_LETTER[texts.data[:-1]] & _IS_MARK[texts.data[1:]]) + 1
+        cuts = cuts[~begins[cuts]]
+        begins[cuts], ends[cuts] = True, True
+        start = np.flatnonzero(begins)
+        return tb.Words(start, np.flatnonzero(ends), np.searchsorted(start, texts.offsets))
+
     def encode(self, texts: tb.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each document's begin; END follows every document."""
-        words = tb.split_words(texts)
+        # Special tokens are written as <|name|>, and their case counts.
+        if self.ignores_case and b"<|" not in texts.data.tobytes():
+            texts = texts.lower()
+        words = self.words(texts)
         distinct, example, which = np.unique(tb.hash_spans(texts.data, words.start, words.end), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
             self.forget()

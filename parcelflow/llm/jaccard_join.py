@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm import textbytes as tb
 from parcelflow.llm.components import components
-from parcelflow.llm.tables import read_table, saved, small
+from parcelflow.llm.tables import original_ids, read_table, saved, small, with_own_ids
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -176,10 +176,21 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest doc_id that links reach. A document without
     words has no shingles and no links; one with fewer than five words has one
-    shingle, its whole sequence. Rows with a repeated or null doc_id are kept,
-    each with the result of its own text; other columns are ignored.
+    shingle, its whole sequence. Rows with a repeated or null doc_id are documents
+    of their own, linked by their own texts; other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    own, replaced = with_own_ids(documents.select("doc_id", "text"))
+    groups = _groups(own)
+    if replaced is None:
+        return groups
+    # The smallest id of a component may belong to a row whose id was replaced.
+    groups = original_ids(saved(groups), "doc_id", replaced)
+    least = groups.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return groups.join(small(saved(least)), "component_id").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
+
+
+def _groups(documents: DataFrame) -> DataFrame:
+    """The groups of documents whose ids tell them apart."""
     profile = saved(documents.mapInArrow(_profiles, "doc_id long, n long, key long, key2 long, is_doc boolean"))
     docs = profile.filter("is_doc").select("doc_id", "n", "key", "key2")
     frequent = profile.filter("not is_doc").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(FREQUENT)

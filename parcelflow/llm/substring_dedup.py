@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm import textbytes as tb
-from parcelflow.llm.tables import read_table, saved, small
+from parcelflow.llm.tables import original_ids, read_table, saved, small, with_own_ids
 
 #: A seed is three words, any one, and three more.
 SEED_PART, SEED_WORDS, WINNOW = 3, 7, 3
@@ -304,9 +304,15 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     that has it, the source; passages of one document may overlap. At least 80% of
     its words are equal, and no more than five in a row differ. Words are what
     white space separates, compared without the case of A-Z. Repeats within one
-    document, null texts and rows without a doc_id give nothing.
+    document and null texts give nothing. Rows that share an id, or have none, are
+    documents of their own unless their texts are equal too; they come after all others.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    own, replaced = with_own_ids(documents.select("doc_id", "text"))
+    return original_ids(original_ids(_find(own), "doc_id", replaced), "source_doc_id", replaced)
+
+
+def _find(documents: DataFrame) -> DataFrame:
+    """The repeats among documents whose ids tell them apart."""
     seeds = documents.mapInArrow(tb.table_map(_seeds), "seed long, doc_id long, at int")
     each = Window.partitionBy("seed")
     first = F.min(F.struct("doc_id", "at")).over(each)
@@ -332,8 +338,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` without their repeated passages; the first document keeps each passage.
 
     A document that consists of repeats alone is dropped. ``n_chars``, if there, is brought up to date.
+    Rows with missing or repeated ids are told apart as in :func:`find_repeats`.
     """
-    spans = find_repeats(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_repeats"))
+    documents, replaced = with_own_ids(documents)
+    spans = _find(documents.select("doc_id", "text")).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_repeats"))
     spans = saved(spans)
 
     def cut(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
@@ -355,7 +363,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in documents.dtypes)
     rest = documents.join(small(spans), "doc_id", "left").select(*documents.columns, "_repeats").mapInArrow(tb.table_map(cut), f"{schema}, _gone boolean")
-    rest = rest.filter("not _gone").drop("_gone")
+    rest = original_ids(rest.filter("not _gone").drop("_gone"), "doc_id", replaced)
     return rest.withColumn("n_chars", F.length("text").cast(dict(documents.dtypes)["n_chars"])) if "n_chars" in documents.columns else rest
 
 

@@ -31,7 +31,8 @@ def quantised(vector: Column, scale: int = 64) -> Column:
 
 def _segments(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """A block as posting segments by falling impact; impact -1 holds the vectors' ids."""
-    rows = rows.sort_values("id", kind="stable")
+    again = pd.DataFrame({"id": rows["id"], "vector": [np.asarray(v, np.int64).tobytes() for v in rows["vector"]]}, index=rows.index).duplicated()
+    rows = rows[~again].sort_values("id", kind="stable")
     length = rows["vector"].map(len).to_numpy()
     values = np.concatenate([np.asarray(v, np.int64) for v in rows["vector"]] or [np.zeros(0, np.int64)])
     row = np.repeat(np.arange(len(rows)), length)
@@ -106,7 +107,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables are ``(id, vector)`` with integer components; shorter vectors
     count as filled up with zeros. Ties go to the smaller id. Null vectors take
-    no part. Each query block meets each index block once; only the k best of
+    no part. Rows that repeat an id and its vector count once; another vector of the
+    same id is a candidate of its own. Each query block meets each index block once; only the k best of
     a block go on.
     """
     index, asked = saved(build_index(vectors)), saved(build_index(queries, QUERIES))
