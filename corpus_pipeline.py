@@ -15,10 +15,19 @@ from parcelflow.llm import best_fit, jaccard_join, mixing, quality, substring_de
 from parcelflow.llm.tables import ensure_checkpoints, read_table, saved
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in {column.lower() for column in docs.columns}:
+        name += "_"
+    return name
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality model, learned from the table ``labels``, rejects."""
     model = quality.learn(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).filter(F.col("quality_score") >= quality.ACCEPTED).select(*docs.columns)
+    # A column that already has the name of the score is set aside.
+    aside = docs.withColumnRenamed("quality_score", _unused("quality_score", docs))
+    return quality.score_quality(aside, model).filter(F.col("quality_score") >= quality.ACCEPTED).drop("quality_score").toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,11 +35,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a number of their own, since ids may be missing or repeated.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = jaccard_join.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    ids = rows.select("_row", F.col("doc_id").isNull().alias("no_id"), "doc_id")
-    first = groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row").groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    row = _unused("row", docs)
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = jaccard_join.similar_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    ids = rows.select(row, F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    first = groups.select(F.col("doc_id").alias(row), "component_id").join(ids, row).groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", row)).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
