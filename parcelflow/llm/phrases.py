@@ -30,8 +30,10 @@ LEAST_COUNT = 10
 #: A phrase is dropped if a longer one around it has at least this share of its places.
 COVERED_PERCENT = 50
 REPORTED = 2000
-#: Words that one transducer is built from, and that a prefix range holds on average.
+#: Words that one transducer is built from.
 SHARD_WORDS = 2_000_000
+#: Places of phrases that a prefix range holds on average; wider ranges share more of their words.
+RANGE_WORDS = 4_000_000
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -259,7 +261,7 @@ def frequent_phrases(documents: DataFrame, known: DataFrame, words: int) -> Data
     ``documents``. ``third`` is null in phrases of two words, and ``prefix`` is the
     count of the first two.
     """
-    ranges = max(1, math.ceil(math.sqrt(words / SHARD_WORDS)))
+    ranges = max(1, math.ceil(math.sqrt(words / RANGE_WORDS)))
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     shards = texts.mapInArrow(_transducers(ranges, _word_table(known)), "lang string, cell long, " + ", ".join(f"{name} binary" for name in _BLOB))
     ranges = shards.repartition("lang", "cell").sortWithinPartitions("lang", "cell")
