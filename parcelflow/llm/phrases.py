@@ -34,6 +34,8 @@ REPORTED = 2000
 SHARD_WORDS = 2_000_000
 #: Places of phrases that a prefix range holds on average; wider ranges share more of their words.
 RANGE_WORDS = 4_000_000
+#: Arcs that may wait until they are united with the rest of their range.
+UNITED_ARCS = 500_000
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -227,7 +229,8 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key, parts, waiting = (lang, cell), [], 0
             parts.append(Transducer.unpack(blob))
             waiting += len(parts[-1].third)
-            if len(parts) > 1 and waiting > SHARD_WORDS + len(parts[0].third):
+            # Uniting needs several times the memory of what waits, so little may wait.
+            if len(parts) > 1 and waiting > max(UNITED_ARCS, len(parts[0].third) // 2):
                 parts, waiting = [unite(parts)], 0
     if parts:
         yield phrases(key[0], parts)
