@@ -4,6 +4,7 @@ A rolling hash over seven bytes cuts a text where its value ends a block; every
 chunk becomes one character. An edit changes only the chunks it touches. A
 fingerprint ``size:chunks:chunks`` holds the chunks at one block size and at
 twice that size, so texts of up to about twice the length remain comparable.
+Blocks grow until at most 64 chunks cover the whole text.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ def fingerprints(texts: list[str]) -> list[str]:
 
     def chunks(a: int, b: int, size: int) -> str:
         # The first bytes see the text before theirs; their window is cut at the start.
-        cuts = np.flatnonzero(rolled[a + WINDOW - 1 : b] % np.uint32(size) == size - 1) + a + WINDOW
-        cuts = cuts[cuts < b][: LENGTH - 1]
+        # Rolled hashes have 31 bits, so no larger size has a cut.
+        divisor = np.uint32(min(size, 2**32 - 1))
+        cuts = np.flatnonzero(rolled[a + WINDOW - 1 : b] % divisor == divisor - np.uint32(1)) + a + WINDOW
+        cuts = cuts[cuts < b]
         starts, stops = np.concatenate([[a], cuts]), np.concatenate([cuts, [b]])
         values = tb.mix((total[stops] - total[starts]) * down[starts]) >> np.uint64(58)
         return _ALPHABET[values.astype(np.int64)].tobytes().decode()
@@ -62,6 +65,10 @@ def fingerprints(texts: list[str]) -> list[str]:
         while len(parts) < LENGTH // 2 and size > SMALLEST:
             size //= 2
             parts = chunks(a, b, size)
+        # Lines that repeat may all end a block; larger blocks then cover the whole text.
+        while len(parts) > LENGTH:
+            size *= 2
+            parts = chunks(a, b, size)
         out.append(f"{size}:{parts}:{chunks(a, b, 2 * size) if b > a else ''}")
     return out
 
