@@ -108,14 +108,18 @@ def signature_rules() -> list[Rule]:
 
 
 def detections(text: bytes, rules: dict[bytes, list[Rule]], keywords: re.Pattern) -> list[tuple[int, int, Rule]]:
-    """(start, end, rule) of what remains after overlaps are resolved, in order."""
+    """(start, end, rule) of what remains after overlaps are resolved, in order.
+
+    In order of their starts, longest first, a detection lies inside an earlier
+    one if that ends no sooner; one furthest end for each priority is enough to tell.
+    """
     found = [(m.start(), m.end(), rule) for key in sorted(set(keywords.findall(text))) for rule in rules[key] for m in rule.pattern.finditer(text)]
     kept: list[tuple[int, int, Rule]] = []
-    ends: list[tuple[int, int]] = []
-    for start, end, rule in sorted(found, key=lambda x: (-x[2].priority, x[0] - x[1], x[0], x[2].label)):
-        if not any(a <= start and end <= b for a, b in ends):
+    furthest: dict[int, int] = {}
+    for start, end, rule in sorted(found, key=lambda x: (x[0], -x[1], -x[2].priority, x[2].label)):
+        if all(reach < end for priority, reach in furthest.items() if priority >= rule.priority):
             kept.append((start, end, rule))
-            ends.append((start, end))
+        furthest[rule.priority] = max(end, furthest.get(rule.priority, 0))
     return sorted(kept, key=lambda x: x[:2])
 
 
@@ -149,11 +153,12 @@ def scan_licenses(documents: DataFrame, base: dict[str, str] = BASE) -> DataFram
         rows = [(0, None, None, "", "", 0.0, [])] * len(texts)
         for doc in gated:
             text = b" ".join(word.findall(data, int(lower.offsets[doc]), int(lower.offsets[doc + 1])))
-            index = lambda at: text.count(b" ", 0, at)
+            spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 0x20)
+            index = lambda at: int(np.searchsorted(spaces, at))
             places = list(phrases.finditer(text))
             own = {labels[m.group()] for m in places}
             found = detections(text, by_keyword, keywords)
-            spans = [{"label": r.label, "first_word": index(a), "n_words": text.count(b" ", a, b) + 1} for a, b, r in found]
+            spans = [{"label": r.label, "first_word": index(a), "n_words": index(b) - index(a) + 1} for a, b, r in found]
             score = max([r.confidence for *_, r in found] + [0.8] * bool(places), default=0.0)
             rows[doc] = (len(places), index(places[0].start()) if places else None, index(places[-1].start()) if places else None,
                          ",".join(sorted(own)), ",".join(sorted(own | {r.label for *_, r in found})), score, spans)
