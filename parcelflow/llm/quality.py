@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from parcelflow.llm import textbytes as tb
 from parcelflow.llm.tables import read_table
 
-#: About how many trusted and unlabelled texts a fit takes, chosen by a hash of the id.
+#: About how many trusted and unlabelled texts a fit takes, chosen by a hash of id and text.
 TRUSTED_TEXTS, UNLABELLED_TEXTS = 20_000, 40_000
 ACCEPTED = 0.3
 
@@ -98,15 +98,21 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, units: int =
     return Model(mean, scale, *weights)
 
 
+def sample_bound(size: int, rows: int) -> int:
+    """The largest 64-bit hash to choose, so that about ``size`` of ``rows`` are chosen."""
+    return min(2**63 - 1, (size << 64) // max(1, rows) - 2**63)
+
+
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """Features of about ``size`` rows, chosen by a hash of their id."""
-    share = min(1.0, size / max(1, rows.count()))
-    some = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    """Features of about ``size`` rows, chosen by a hash of id and text; equal rows count once."""
+    below = sample_bound(size, rows.count())
+    some = rows.select(F.xxhash64("doc_id", "text").alias("key"), "text").filter(F.col("key") <= below)
 
     def run(part: pa.RecordBatch, texts: tb.Texts) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in features(texts)], pa.binary())], ["x"])
+        return pa.RecordBatch.from_arrays([part.column(0), pa.array([row.tobytes() for row in features(texts)], pa.binary())], ["key", "x"])
 
-    found = [np.frombuffer(r["x"], np.float32) for r in some.select("text").mapInArrow(tb.table_map(run), "x binary").collect()]
+    chosen = some.mapInArrow(tb.table_map(run), "key long, x binary").dropDuplicates(["key"]).collect()
+    found = [np.frombuffer(r["x"], np.float32) for r in sorted(chosen, key=lambda r: r["key"])]
     return np.stack(found) if found else np.zeros((0, features(tb.texts_of(pa.array([""]))).shape[1]), np.float32)
 
 
