@@ -3,29 +3,35 @@
 A classifier learned from a labelled table gives each document soft memberships:
 the probability of every domain. Nonnegative rates, how often to use a document,
 are then fitted by projected-gradient least squares, so that each domain's
-expected tokens match its target. A rate depends only on a document's
-memberships, so documents with equal memberships, to two decimals, are summed up
-first and the gradient steps run over those sums.
+expected tokens match its target. Documents whose memberships are equal to two
+decimals form a cell and share a rate. Their exact memberships are summed up
+first, and the gradient steps run over those sums.
+
+Domains are those that have a wanted share. All others count as one, ``other``,
+so their number doesn't matter.
 
 Everything here is DataFrame expressions. Tokens are words between white space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm.tables import read_table, saved
+from parcelflow.llm.tables import read_table, saved, small
 
-#: Hashed word features, and most domains that the labelled table may hold.
-BUCKETS, DOMAINS = 4096, 100
+#: Hashed word features.
+BUCKETS = 4096
+#: Stands for every domain without a wanted share.
+OTHER = "other"
 #: A text counts as this many words of evidence at most, which keeps memberships soft.
 EVIDENCE = 20
 #: Wanted token shares by language.
 WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12}
-STEPS, TOLERANCE = 200, 1e-3
+#: Most gradient steps, and how far a domain may be off, as a share of its own target.
+STEPS, TOLERANCE = 200, 0.01
 
 
 def _words(text: Column) -> Column:
@@ -36,13 +42,12 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(BUCKETS))
 
 
-def word_weights(labelled: DataFrame) -> tuple[list[str], DataFrame, list[float]]:
+def word_weights(labelled: DataFrame, wanted: Iterable[str]) -> tuple[list[str], DataFrame, list[float]]:
     """Domains, log P(word bucket | domain) as ``(bucket, weights)``, and log P(domain) from ``labelled(text, domain)``."""
-    rows = labelled.dropna(subset=["text", "domain"])
+    named = F.when(F.col("domain").isin(*wanted), F.col("domain")).otherwise(OTHER)
+    rows = labelled.dropna(subset=["text", "domain"]).withColumn("domain", named)
     counts = saved(rows.select("domain", _words(F.col("text")).alias("word")).filter("word <> ''").groupBy("domain", _bucket(F.col("word")).alias("bucket")).agg(F.count("*").alias("n")))
-    totals = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "domain").limit(DOMAINS + 1).collect()}
-    if len(totals) > DOMAINS:
-        raise ValueError(f"the labelled table holds more than {DOMAINS} domains")
+    totals = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("n").alias("n")).collect()}
     domains = sorted(totals)
     of = lambda d: F.log((F.sum(F.when(F.col("domain") == d, F.col("n")).otherwise(0)) + 0.5) / F.lit(totals[d] + 0.5 * BUCKETS))
     every = labelled.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
@@ -51,13 +56,13 @@ def word_weights(labelled: DataFrame) -> tuple[list[str], DataFrame, list[float]
     return domains, weights, [totals[d] / n for d in domains]
 
 
-def memberships(documents: DataFrame, labelled: DataFrame) -> tuple[list[str], DataFrame]:
-    """Domains, and (doc_id, tokens, membership) of every document, one row for each.
+def memberships(documents: DataFrame, labelled: DataFrame, wanted: Iterable[str]) -> tuple[list[str], DataFrame]:
+    """Domains, and (doc_id, tokens, membership, cell) of every document, one row for each.
 
-    ``membership`` has a probability, to two decimals, for each domain. A text
-    without words has the domains' overall shares.
+    ``membership`` has a probability for each domain, ``cell`` the same to two
+    decimals. A text without words has the domains' overall shares.
     """
-    domains, weights, shares = word_weights(labelled)
+    domains, weights, shares = word_weights(labelled, wanted)
     rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     rows = rows.select("doc_id", "row", F.explode_outer(F.split(F.lower("text"), r"\s+")).alias("word"))
     rows = rows.select("doc_id", "row", F.when(F.length("word") > 0, _bucket(F.col("word"))).alias("bucket"))
@@ -69,22 +74,24 @@ def memberships(documents: DataFrame, labelled: DataFrame) -> tuple[list[str], D
     top = F.array_max("logits")
     scored = scored.withColumn("odds", F.transform("logits", lambda x: F.exp(x - top)))
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
-    return domains, scored.select("doc_id", "tokens", F.transform("odds", lambda x: F.round(x / total, 2)).alias("membership"))
+    scored = scored.select("doc_id", "tokens", F.transform("odds", lambda x: x / total).alias("membership"))
+    return domains, scored.withColumn("cell", F.transform("membership", lambda x: F.round(x, 2)))
 
 
 def fit_rates(documents: DataFrame, domains: list[str], weights: Mapping[str, float], least: float = 0.0) -> DataFrame:
-    """(membership, rate) for ``documents(tokens, membership)``.
+    """(cell, rate) for ``documents(tokens, membership, cell)``.
 
     The targets are ``weights`` of the present tokens. With a ``least`` rate above
     zero the total grows until every target can be met without going below it.
-    Domains without a weight have the target 0. Steps end when no domain is off
-    by more than a thousandth of the total, or when steps no longer help because
-    the targets can't be met.
+    Domains without a weight have the target 0. Steps end when every domain is
+    within a hundredth of its target (of the total, for a target of 0), or when
+    they no longer help because the targets can't be met.
     """
-    cells = saved(documents.groupBy("membership").agg(F.sum("tokens").cast("double").alias("tokens")))
-    held = [F.sum(F.col("tokens") * F.col("membership")[i]) for i in range(len(domains))]
-    if not domains or not (first := cells.agg(*held).first()) or not sum(x or 0 for x in first):
-        return cells.select("membership", F.lit(1.0).alias("rate"))
+    held = lambda i: F.sum(F.col("tokens") * F.col("membership")[i]).cast("double")
+    cells = saved(documents.groupBy("cell").agg(F.array(*map(held, range(len(domains)))).cast("array<double>").alias("held")))
+    sums = lambda rate: [F.sum(F.col("held")[i] * rate) for i in range(len(domains))]
+    if not domains or not (first := cells.agg(*sums(F.lit(1.0))).first()) or not sum(x or 0 for x in first):
+        return cells.select("cell", F.lit(1.0).alias("rate"))
     wanted = [max(0.0, weights.get(d, 0.0)) for d in domains]
     share = sum(wanted) or 1.0
     total = sum(first)
@@ -92,18 +99,19 @@ def fit_rates(documents: DataFrame, domains: list[str], weights: Mapping[str, fl
         total = max([total, *(least * x * share / w for x, w in zip(first, wanted) if w)])
     targets = [total * w / share for w in wanted]
     state, before = cells.withColumn("rate", F.lit(max(1.0, least))), None
+    size = F.aggregate("held", F.lit(0.0), lambda a, x: a + x)
     for step in range(1, STEPS + 1):
-        now = state.agg(*(F.sum(F.col("tokens") * F.col("rate") * F.col("membership")[i]) for i in range(len(domains)))).first()
+        now = state.agg(*sums(F.col("rate"))).first()
         off = [(a - b) / max(x, 1e-9 * total) for a, b, x in zip(now, targets, first)]
-        error = max(abs(a - b) for a, b in zip(now, targets)) / total
-        if error <= TOLERANCE or before is not None and abs(before - error) < 1e-6:
+        error = max(abs(a - b) / (b or total) for a, b in zip(now, targets))
+        if error <= TOLERANCE or before is not None and abs(before - error) < 1e-4 * error:
             break
         before = error
-        move = sum((F.col("membership")[i] * F.lit(x) for i, x in enumerate(off)), F.lit(0.0))
-        state = state.withColumn("rate", F.greatest(F.lit(float(least)), F.col("rate") - move))
+        move = sum((F.col("held")[i] * F.lit(x) for i, x in enumerate(off)), F.lit(0.0)) / size
+        state = state.withColumn("rate", F.when(size > 0, F.greatest(F.lit(float(least)), F.col("rate") - move)).otherwise(F.col("rate")))
         if step % 5 == 0:
             state = saved(state)
-    return state.select("membership", "rate")
+    return state.select("cell", "rate")
 
 
 def mix(documents: DataFrame, labelled: DataFrame, weights: Mapping[str, float] = WEIGHTS, least: float = 0.0) -> DataFrame:
@@ -113,12 +121,12 @@ def mix(documents: DataFrame, labelled: DataFrame, weights: Mapping[str, float]
     copies add up to the rates. Null texts have no tokens; a null doc_id is
     treated like any other.
     """
-    domains, found = memberships(documents, labelled)
+    domains, found = memberships(documents, labelled, weights)
     found = saved(found)
-    rates = fit_rates(found, domains, weights, least)
+    rates = saved(fit_rates(found, domains, weights, least))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     names = F.array(*map(F.lit, domains)) if domains else F.array().cast("array<string>")
-    joined = found.join(F.broadcast(rates), "membership")
+    joined = found.join(small(rates, rates.count() * max(1, len(domains))), "cell")
     return joined.select("doc_id", "tokens", F.map_from_arrays(names, "membership").alias("membership"), "rate", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).alias("copies"))
 
 
