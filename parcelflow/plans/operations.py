@@ -1,17 +1,19 @@
-"""Tables for daily operations: the dashboard cube, causes of lateness, disagreeing records, facts as of their day."""
+"""Tables for daily operations: the dashboard cube, causes of lateness, disagreeing records, facts as of their day, loads against capacity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions import pct, r2
 from parcelflow.functions.metrics import minutes_between
+from parcelflow.functions.parsing import parse_number
 from parcelflow.operators.asof import join_as_of
 from parcelflow.operators.joins import broadcast_if_small
 from parcelflow.plans import transform as tr
 from parcelflow.plans.models import StarSchema, with_dropoff_zone
 from parcelflow.schemas import TERMINAL_STATUSES
+from parcelflow.sources.feeds import read_table
 from parcelflow.sources.tables import Warehouse, new_run_folder
 
 DASHBOARD_KEYS = ("delivery_day", "zone", "region", "vehicle_type")
@@ -79,6 +81,50 @@ def fact_delivery_as_of(deliveries: DataFrame, drivers: DataFrame, vehicles: Dat
     return out.select("delivery_id", "delivery_day", "driver_id", "driver_region", "vehicle_id", "vehicle_type", "capacity_kg", "pickup_zone", "delivery_zone", "delivery_status", "is_late")
 
 
+def parcel_weights(weight_feed: DataFrame) -> DataFrame:
+    """(delivery_id, weight_kg): the heaviest known weight in the latest batch that has the delivery.
+
+    Unreadable and negative weights are unknown; a delivery with no other has NULL.
+    """
+    weight = parse_number("weight_kg")
+    rows = weight_feed.filter("delivery_id is not null").select("delivery_id", "batch_date", F.when(weight >= 0, weight).alias("weight_kg"))
+    return rows.groupBy("delivery_id").agg(F.max(F.struct("batch_date", "weight_kg")).alias("last")).select("delivery_id", "last.weight_kg")
+
+
+def peak_on_board(deliveries: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and peak_weight_kg: the greatest weight on board at one time.
+
+    ``deliveries(*keys, weight_kg, scheduled_pickup_time, scheduled_delivery_time)``
+    are on board from pickup up to, not including, delivery. Changes of the load are
+    summed within each hour first and carried on from hour to hour, so a pool
+    vehicle's day is spread over many tasks.
+    """
+    aboard = deliveries.filter("weight_kg > 0 and scheduled_delivery_time > scheduled_pickup_time")
+    change = lambda time, weight: F.struct(F.col(time).alias("at"), weight.alias("change"))
+    changes = aboard.select(*keys, F.inline(F.array(change("scheduled_pickup_time", F.col("weight_kg")), change("scheduled_delivery_time", -F.col("weight_kg")))))
+    hour = F.date_trunc("hour", "at").alias("hour")
+    moments = changes.groupBy(*keys, hour, "at").agg(F.sum("change").alias("change"))
+    load = F.sum("change").over(Window.partitionBy(*keys, "hour").orderBy("at"))
+    hours = moments.withColumn("load", load).groupBy(*keys, "hour").agg(F.max("load").alias("most"), F.sum("change").alias("change"))
+    before = F.sum("change").over(Window.partitionBy(*keys).orderBy("hour")) - F.col("change")
+    return hours.withColumn("load", before + F.col("most")).groupBy(*keys).agg(F.max("load").alias("peak_weight_kg"))
+
+
+def vehicle_capacity_utilisation(fact: DataFrame, vehicles: DataFrame, weight_feed: DataFrame) -> DataFrame:
+    """Per vehicle and day, the heaviest planned load on board at one time against the vehicle's capacity."""
+    keys = ["vehicle_id", "delivery_day"]
+    rows = fact.select("delivery_id", *keys, "scheduled_pickup_time", "scheduled_delivery_time").dropna(subset=keys)
+    rows = rows.join(parcel_weights(weight_feed), "delivery_id", "left")
+    totals = rows.groupBy(*keys).agg(
+        F.count("*").alias("total_deliveries"), F.count_if(F.col("weight_kg").isNull()).alias("unweighed_deliveries"),
+        F.coalesce(F.sum("weight_kg"), F.lit(0.0)).alias("total_weight_kg"),
+    )
+    capacity = broadcast_if_small(vehicles.select("vehicle_id", "capacity_kg"), bound_from=vehicles)
+    out = totals.join(peak_on_board(rows, keys), keys, "left").fillna(0.0, ["peak_weight_kg"]).join(capacity, "vehicle_id", "left")
+    share = 100 * F.col("peak_weight_kg") / F.when(F.col("capacity_kg") != 0, F.col("capacity_kg"))
+    return out.select(*keys, "capacity_kg", "total_deliveries", "unweighed_deliveries", "total_weight_kg", "peak_weight_kg", share.alias("utilisation_pct"))
+
+
 def operations_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard as a table, replaced in full."""
     wh = Warehouse(spark, new_run_folder(spark, "dashboard"))
@@ -100,3 +146,8 @@ def fact_delivery_as_of_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = star.feeds
     return fact_delivery_as_of(
         star.checkpointed("stg_deliveries"), tr.snapshot_drivers(feeds["driver_feed"]), tr.snapshot_vehicles(feeds["vehicle_feed"]), tr.snapshot_locations(feeds["location_feed"]))
+
+
+def vehicle_capacity_utilisation_job(spark: SparkSession, root: str) -> DataFrame:
+    star = StarSchema.from_feeds(spark, root)
+    return vehicle_capacity_utilisation(star.checkpointed("fact_delivery"), star.dim_vehicle, read_table(spark, root, "parcel_weight_feed"))

@@ -630,3 +630,63 @@ SELECT delivery_id, delivery_day, driver_id, {_as_of("driver_feed", "driver_id",
   {_as_of("location_feed", "location_id", "pickup_location_id", "zone", _PLACE)} AS pickup_zone,
   {_as_of("location_feed", "location_id", "delivery_location_id", "zone", _PLACE)} AS delivery_zone, delivery_status, is_late
 FROM stg_deliveries f"""
+
+# At its peak a load has just gained a delivery, so the moments of pickup are enough.
+VEHICLE_CAPACITY_UTILISATION = r"""
+, weighings AS (
+  SELECT delivery_id, batch_date,
+    CASE WHEN regexp_full_match(trim(weight_kg, E' \t\n\r'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN TRY_CAST(trim(weight_kg, E' \t\n\r') AS DOUBLE) END AS kg
+  FROM parcel_weight_feed WHERE delivery_id IS NOT NULL
+), weights AS (
+  SELECT delivery_id, max(kg) FILTER (WHERE kg >= 0) AS kg FROM weighings w
+  WHERE batch_date = (SELECT max(batch_date) FROM weighings l WHERE l.delivery_id = w.delivery_id)
+  GROUP BY delivery_id
+), loads AS (
+  SELECT f.*, w.kg FROM fact_delivery f LEFT JOIN weights w ON f.delivery_id = w.delivery_id
+  WHERE f.vehicle_id IS NOT NULL AND f.delivery_day IS NOT NULL
+), peaks AS (
+  SELECT vehicle_id, delivery_day, max(kg) AS kg FROM (
+    SELECT a.vehicle_id, a.delivery_day, a.scheduled_pickup_time, sum(b.kg) AS kg
+    FROM (SELECT DISTINCT vehicle_id, delivery_day, scheduled_pickup_time FROM loads) a
+    JOIN loads b ON a.vehicle_id = b.vehicle_id AND a.delivery_day = b.delivery_day
+      AND b.scheduled_pickup_time <= a.scheduled_pickup_time AND a.scheduled_pickup_time < b.scheduled_delivery_time
+    GROUP BY ALL) m
+  GROUP BY ALL
+)
+SELECT l.vehicle_id, l.delivery_day, v.capacity_kg, count(*) AS total_deliveries, count(*) - count(l.kg) AS unweighed_deliveries,
+  coalesce(sum(l.kg), 0) AS total_weight_kg, coalesce(any_value(p.kg), 0) AS peak_weight_kg,
+  100 * coalesce(any_value(p.kg), 0) / nullif(v.capacity_kg, 0) AS utilisation_pct
+FROM loads l JOIN dim_vehicle v ON l.vehicle_id = v.vehicle_id
+LEFT JOIN peaks p ON l.vehicle_id = p.vehicle_id AND l.delivery_day = p.delivery_day
+GROUP BY l.vehicle_id, l.delivery_day, v.capacity_kg
+"""
+
+RECOVER_REJECTED_RECORDS = """
+, rejected_deliveries AS (
+  SELECT d.* FROM deduped_deliveries d
+  WHERE NOT EXISTS (SELECT 1 FROM processed_deliveries p WHERE p.batch_date = d.batch_date AND p.delivery_id = d.delivery_id)
+), recovered_deliveries AS (
+  SELECT d.* FROM rejected_deliveries d
+  WHERE d.batch_date = (SELECT max(batch_date) FROM rejected_deliveries r WHERE r.delivery_id = d.delivery_id)
+    AND NOT EXISTS (SELECT 1 FROM processed_deliveries p WHERE p.delivery_id = d.delivery_id AND p.batch_date >= d.batch_date)
+    AND d.driver_id IN (SELECT driver_id FROM dim_driver) AND d.vehicle_id IN (SELECT vehicle_id FROM dim_vehicle)
+    AND d.pickup_location_id IN (SELECT location_id FROM dim_location)
+    AND d.delivery_location_id IN (SELECT location_id FROM dim_location)
+), rejected_events AS (
+  SELECT e.* FROM deduped_events e
+  WHERE NOT EXISTS (SELECT 1 FROM processed_deliveries p WHERE p.batch_date = e.batch_date AND p.delivery_id = e.delivery_id)
+), recovered_events AS (
+  SELECT e.* FROM rejected_events e
+  WHERE e.batch_date = (SELECT max(batch_date) FROM rejected_events r WHERE r.event_id = e.event_id)
+    AND NOT EXISTS (SELECT 1 FROM processed_events p WHERE p.event_id = e.event_id AND p.batch_date >= e.batch_date)
+    AND (e.delivery_id IN (SELECT delivery_id FROM stg_deliveries) OR e.delivery_id IN (SELECT delivery_id FROM recovered_deliveries))
+)
+SELECT 'delivery' AS entity, delivery_id AS record_id, delivery_id, batch_date,
+  CASE WHEN delivery_id IN (SELECT delivery_id FROM stg_deliveries) THEN 'update' ELSE 'insert' END AS action
+FROM recovered_deliveries
+UNION ALL
+SELECT 'event', event_id, delivery_id, batch_date,
+  CASE WHEN event_id IN (SELECT event_id FROM stg_delivery_events) THEN 'update' ELSE 'insert' END
+FROM recovered_events
+"""

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "delivery_feed", "event_feed", "driver_feed", "vehicle_feed", "location_feed",
-    "landed_files", "api_responses",
+    "landed_files", "api_responses", "parcel_weight_feed",
 )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators.asof import join_as_of
-from parcelflow.plans import incremental, operations, pipeline
+from parcelflow.plans import incremental, operations, pipeline, recovery
 from parcelflow.plans import reference_sql as ref
 from parcelflow.plans.models import StarSchema, logistics_daily_metrics, stage_latest
 from parcelflow.sources.tables import Warehouse
@@ -19,6 +19,8 @@ CASES = [
     ("late_delivery_causes", operations.late_delivery_causes_job, ref.LATE_DELIVERY_CAUSES),
     ("reconcile_delivery_status", operations.reconcile_delivery_status_job, ref.RECONCILE_DELIVERY_STATUS),
     ("fact_delivery_as_of", operations.fact_delivery_as_of_job, ref.FACT_DELIVERY_AS_OF),
+    ("vehicle_capacity_utilisation", operations.vehicle_capacity_utilisation_job, ref.VEHICLE_CAPACITY_UTILISATION),
+    ("recover_rejected_records", recovery.recover_rejected_records_job, ref.RECOVER_REJECTED_RECORDS),
 ]
 
 
