@@ -49,19 +49,8 @@ _WORDS = "lang string, word long, text string, f long"
 _BLOB = ["words", "first", "second", "weight", "state", "begin", "third", "arc_weight"]
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, list]]:
-    """(lang, word hashes, whether the next word continues the piece, texts) of some million words of one language.
-
-    Texts are (data, start, end) for consecutive stretches of the words.
-    """
-    waiting: dict[str, list] = {}
-    held = 0
-
-    def release():
-        for lang, parts in waiting.items():
-            yield lang, np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]), [p[2] for p in parts]
-        waiting.clear()
-
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, tuple]]:
+    """(lang, word hashes, whether the next word continues the piece, (data, start, end) of the words) of some texts of one language."""
     for part, texts in tb.chunks(batches):
         lower = texts.lower()
         words = tb.split_words(lower, _BETWEEN)
@@ -75,26 +64,48 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
         for lang in set(names):
             mine = np.repeat([name == lang for name in names], words.counts)
             if mine.any():
-                waiting.setdefault(lang, []).append((hashes[mine], joined[mine], (lower.data, words.start[mine], words.end[mine])))
+                yield lang, hashes[mine], joined[mine], (lower.data, words.start[mine], words.end[mine])
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """(lang, word hashes, whether the next word continues the piece) of some million words of one language."""
+    waiting: dict[str, list] = {}
+    held = 0
+    for lang, hashes, joined, _ in _pieces(batches):
+        waiting.setdefault(lang, []).append((hashes, joined))
         held += len(hashes)
         if held >= SHARD_WORDS:
-            yield from release()
+            while waiting:
+                lang, parts = waiting.popitem()
+                yield lang, *map(np.concatenate, zip(*parts))
             held = 0
-    yield from release()
+    for lang, parts in waiting.items():
+        yield lang, *map(np.concatenate, zip(*parts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, hashes, _, texts in _shards(batches):
+    """Words of some million at a time, counted text by text first, so that only distinct words wait."""
+    waiting: dict[str, list] = {}
+    held = 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        while waiting:
+            lang, parts = waiting.popitem()
+            hashes, counts = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+            text = pa.concat_arrays([p[2] for p in parts])
+            found, at, place = np.unique(hashes, return_index=True, return_inverse=True)
+            total = np.bincount(place, counts, len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), text.take(pa.array(at)), pa.array(total)], ["lang", "word", "text", "f"])
+
+    for lang, hashes, _, (data, start, end) in _pieces(batches):
         found, at, count = np.unique(hashes, return_index=True, return_counts=True)
-        ends = np.cumsum([len(start) for _, start, _ in texts])
-        text = []
-        for i, k in zip(at.tolist(), np.searchsorted(ends, at, "right").tolist()):
-            data, start, end = texts[k]
-            i -= int(ends[k]) - len(start)
-            text.append(data[start[i] : end[i]].tobytes())
-        yield pa.RecordBatch.from_arrays([
-            pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(text, pa.binary()).cast(pa.string()), pa.array(count),
-        ], ["lang", "word", "text", "f"])
+        text = pa.array([data[a:b].tobytes() for a, b in zip(start[at].tolist(), end[at].tolist())], pa.binary()).cast(pa.string())
+        waiting.setdefault(lang, []).append((found, count, text))
+        held += len(hashes)
+        if held >= SHARD_WORDS:
+            yield from counted()
+            held = 0
+    yield from counted()
 
 
 @dataclass
@@ -189,7 +200,7 @@ def _transducers(ranges: int, frequent: np.ndarray):
     """Transducers by prefix range; first and second words fall into ``ranges`` ranges each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, hashes, joined, _ in _shards(batches):
+        for lang, hashes, joined in _shards(batches):
             bit = hashes >> np.uint64(64 - _TABLE_BITS)
             often = (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
             joined[:-1] &= often[:-1] & often[1:]
