@@ -27,8 +27,8 @@ from parcelflow.llm.tables import read_table, saved
 ORDER, DISCOUNT = 4, 0.75
 #: Different sequences times languages of a model that is sent to every executor (some tens of MB).
 BROADCAST_CELLS = 10_000_000
-#: About how many labelled texts calibrate the rejection, and the share of them that it may reject.
-CALIBRATION_TEXTS, REJECTED = 2000, 0.005
+#: Share of each language's labelled texts that may be rejected.
+REJECTED = 0.005
 UNKNOWN = "und"
 
 _PLAIN = np.full(256, 0x20, np.uint8)
@@ -233,7 +233,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> Model | JoinedModel | None:
-    """Models from all rows of ``labelled(text, lang)`` with both values; None without any."""
+    """Models and their limits from all rows of ``labelled(text, lang)`` with both values; None without any."""
     rows = labelled.dropna(subset=["text", "lang"]).select("text", "lang")
     counts = saved(rows.mapInArrow(_counts, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")))
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
@@ -243,9 +243,8 @@ def learn(labelled: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> Model
         model = kneser_ney(counts.toPandas())
     else:
         model = JoinedModel(languages, counts, np.full(len(languages), np.inf))
-    part = max(1, rows.count() // CALIBRATION_TEXTS)
-    some = rows.filter(F.pmod(F.xxhash64("text"), F.lit(part)) == 0).limit(2 * CALIBRATION_TEXTS)
-    known = score_languages(some.withColumn("doc_id", F.lit(0).cast("long")), model).filter("lang_pred <> 'und'")
+    # Every labelled text has its say in what is too unlike its language.
+    known = score_languages(rows.withColumn("doc_id", F.lit(0).cast("long")), model).filter("lang_pred <> 'und'")
     limits = known.groupBy("lang_pred").agg(F.percentile_approx("entropy", 1 - REJECTED).alias("limit")).collect()
     for r in limits:
         model.limits[model.languages.index(r["lang_pred"])] = r["limit"] * 1.05

@@ -100,6 +100,13 @@ def test_every_language_is_learned(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, lang, _ in rows}
 
 
+def test_every_labelled_text_sets_the_limits(spark):
+    # Made-up texts: 8,000 of one language and a single one of each of eight others.
+    rows = [(f"common words {i}", "aa") for i in range(8000)] + [(chr(0x430 + 3 * i) * 20, f"r{i}") for i in range(8)]
+    model = language_id.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.languages) == 9 and np.isfinite(model.limits).all()
+
+
 def test_joined_model_equals_the_broadcast_one(spark, documents, odd):
     some = documents.filter("doc_id % 20 = 0")
     texts = some.select("doc_id", "text").unionByName(odd.filter("doc_id <> 5").selectExpr("-doc_id as doc_id", "text"))
