@@ -380,7 +380,12 @@ def restart_after_stop_job(spark: SparkSession, root: str, stop_date_index: int
 
 
 def stage_all_batches(wh: Warehouse, staged: md.StarSchema) -> Warehouse:
-    """Publish the five staging tables as loaded from every batch at once (written concurrently)."""
+    """Publish the five staging tables as loaded from every batch at once (written concurrently).
+
+    The processed deliveries are written first: staging, the events and later readers
+    of ``staged`` take them from there, and the raw feed is cleaned only once.
+    """
+    staged.processed_deliveries = staged.checkpointed("processed_deliveries")
     frames = {name: getattr(staged, name) for name in STAGING_TABLES}
     _in_parallel({name: (lambda n=name: wh.replace(n, frames[n])) for name in frames})
     return wh

@@ -1,8 +1,13 @@
 """Cleaning and staging move and read each row no more often than they must."""
 
 import re
+import tempfile
 
 from parcelflow.operators.dedupe import keep_first_per_key
+from parcelflow.plans import pipeline
+from parcelflow.plans.models import StarSchema
+from parcelflow.sources.tables import Warehouse
+from tests import dirty_batch
 
 
 def test_dedupe_shuffles_each_column_once(spark, capsys):
@@ -12,3 +17,10 @@ def test_dedupe_shuffles_each_column_once(spark, capsys):
     kept.explain()
     partial = next(line for line in capsys.readouterr().out.splitlines() if "partial_min" in line)
     assert len(re.findall(r", t#\d+", partial.split("partial_min")[1])) == 1
+
+
+def test_staging_cleans_the_deliveries_once(spark):
+    star = StarSchema(dirty_batch.feeds(spark))
+    wh = pipeline.stage_all_batches(Warehouse(spark, tempfile.mkdtemp(prefix="parcelflow-once-")), star)
+    assert star.processed_deliveries.inputFiles()
+    assert wh.table("stg_deliveries").count() == star.processed_deliveries.count() > 0
