@@ -6,6 +6,7 @@ import tempfile
 from parcelflow.operators.dedupe import keep_first_per_key
 from parcelflow.plans import pipeline
 from parcelflow.plans.models import StarSchema
+from parcelflow.sources.feeds import TASK_BYTES, prepare_session
 from parcelflow.sources.tables import Warehouse
 from tests import dirty_batch
 
@@ -24,3 +25,11 @@ def test_staging_cleans_the_deliveries_once(spark):
     wh = pipeline.stage_all_batches(Warehouse(spark, tempfile.mkdtemp(prefix="parcelflow-once-")), star)
     assert star.processed_deliveries.inputFiles()
     assert wh.table("stg_deliveries").count() == star.processed_deliveries.count() > 0
+
+
+def test_tasks_after_a_shuffle_stay_small_unless_set(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    other = spark.newSession()
+    other.conf.set(size, "32m")
+    assert prepare_session(other).conf.get(size) == "32m"
+    assert prepare_session(spark.newSession()).conf.get(size) == TASK_BYTES
