@@ -11,7 +11,8 @@ similarity of at least 0.75, that is a distance of at most 0.25.
    computed exactly, and close documents fall into the pivot's component.
 3. Regions that still hold several components are joined again: documents
    outside the pivot's component against all others, in blocks of bounded size.
-   Only pairs that the overlap of their windows leaves possible are verified.
+   Documents that the overlap of their windows leaves a possible partner are
+   compared in full, and a block gives only links enough to connect them.
 
 Exact copies are merged first, so a large group of them costs one document.
 """
@@ -29,12 +30,14 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm import textbytes as tb
 from parcelflow.llm.components import components
+from parcelflow.llm.minhash_dedup import linked_in_cells
 from parcelflow.llm.tables import original_ids, read_table, saved, small, with_own_ids
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-#: Documents on either side of one block of a region.
+#: Documents, and about as many shingles of theirs, on either side of one block of a region.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
 #: Longest list of frequent shingles that is sent to all executors. Which shingles are in it affects speed only.
 FREQUENT = 500_000
 #: Shingles that a worker counts together when it looks for frequent ones.
@@ -137,38 +140,43 @@ def _similar(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _possible(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different components that the overlap of their windows leaves possible.
+    """Documents of a block with a partner in another component that the overlap of their windows leaves possible.
 
     All common shingles up to the end of the shorter-reaching window lie in both
-    windows, and at most ceil(0.75 n) - 1 shingles of that document follow.
+    windows, and at most ceil(0.75 n) - 1 shingles of that document follow. Two
+    documents that meet at several pivots are partners at the smallest only.
     """
     left, right = docs[docs["left"]], docs[~docs["left"]]
-    none = pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
-    if left.empty or right.empty:
-        return none
     sides = []
     for side in (left, right):
-        cells = np.concatenate([np.asarray(x, np.int64) for x in side["shingles"]])
-        sides.append((np.repeat(np.arange(len(side)), [len(x) for x in side["shingles"]]), cells))
-    both = np.intersect1d(sides[0][1], sides[1][1])
-    common = np.zeros((len(left), len(right)), np.float32)
-    for at in range(0, len(both), 4096):
-        some, parts = both[at : at + 4096], []
-        for (row, cells), side in zip(sides, (left, right)):
-            column = np.minimum(np.searchsorted(some, cells), len(some) - 1)
-            hit = some[column] == cells
-            matrix = np.zeros((len(side), len(some)), np.float32)
-            matrix[row[hit], column[hit]] = 1
-            parts.append(matrix)
-        common += parts[0] @ parts[1].T
+        cells, pivots = (np.concatenate([np.zeros(0, np.int64), *side[name]]).astype(np.int64) for name in ("shingles", "pivots"))
+        sides.append((np.repeat(np.arange(len(side)), [len(x) for x in side["shingles"]]), cells, pivots))
+    both, at, _ = np.intersect1d(sides[0][1], sides[1][1], return_indices=True)
+    met_before = sides[0][2][at] < key[0]
+
+    def common(shingles: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, len(shingles), 4096):
+            some, parts = shingles[start : start + 4096], []
+            for (row, cells, _), side in zip(sides, (left, right)):
+                column = np.minimum(np.searchsorted(some, cells), len(some) - 1)
+                hit = some[column] == cells
+                matrix = np.zeros((len(side), len(some)), np.float32)
+                matrix[row[hit], column[hit]] = 1
+                parts.append(matrix)
+            out += parts[0] @ parts[1].T
+        return out
+
+    here, before = common(both[~met_before]), common(both[met_before])
     n, m = left["n"].to_numpy()[:, None], right["n"].to_numpy()[None, :]
     after = np.maximum(-(-SIMILAR_PERCENT * n // 100), -(-SIMILAR_PERCENT * m // 100)) - 1
-    most = np.minimum(common + after, np.minimum(n, m))
-    able = (common > 0) & (100 * most >= SIMILAR_PERCENT * (n + m - most))
+    most = np.minimum(here + after, np.minimum(n, m))
+    able = (here > 0) & (before == 0) & (100 * most >= SIMILAR_PERCENT * (n + m - most))
     able &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
-    i, j = np.nonzero(able)
-    a, b = left["doc_id"].to_numpy()[i], right["doc_id"].to_numpy()[j]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    # Two documents outside the pivot's component meet twice, once on either side.
+    able &= ~right["outside"].to_numpy(bool)[None, :] | (left["doc_id"].to_numpy()[:, None] < right["doc_id"].to_numpy()[None, :])
+    found = pd.concat([left[able.any(axis=1)], right[able.any(axis=0)]])[["doc_id", "component"]].drop_duplicates()
+    return found.assign(pivot=key[0], i=key[1], j=key[2])
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -215,28 +223,32 @@ def _groups(documents: DataFrame) -> DataFrame:
     near = saved(_similar(documents, met.filter(100 * most >= SIMILAR_PERCENT * (F.col("n") + F.col("m") - most)).select("a", "b")))
     first = saved(components(near))
 
-    rest = saved(_similar(documents, _across_components(shared, first)))
+    rest = _across_components(documents, shared, first)
     final = components(near.unionByName(rest)) if rest.limit(1).count() else first
     final = final.withColumnRenamed("node", "first")
     return classed.join(final, "first", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
 
 
-def _across_components(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """Possible pairs between the components found so far, from regions that hold several."""
+def _across_components(documents: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the components found so far, from regions that hold several."""
     by_shingle = Window.partitionBy("shingle")
     cells = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     cells = cells.select("*", F.min("component").over(by_shingle).alias("low"), F.max("component").over(by_shingle).alias("high"), F.min("doc_id").over(by_shingle).alias("pivot"))
     cells = saved(cells.filter("low <> high"))
-    docs = cells.groupBy("doc_id", "n", "component").agg(F.collect_list("shingle").alias("shingles"))
-    member = cells.select("pivot", "doc_id", "component", (F.col("component") != F.col("low")).alias("outside")).groupBy("pivot", "doc_id").agg(F.max("outside").alias("outside"))
-    member = saved(member)
-    sizes = member.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rights"), F.greatest(F.lit(1), F.ceil(F.count_if("outside") / BLOCK)).cast("int").alias("lefts"))
-    member = member.join(sizes, "pivot")
+    docs = cells.groupBy("doc_id", "n", "component").agg(F.collect_list(F.struct("shingle", "pivot")).alias("cells"))
+    docs = docs.select("doc_id", "n", "component", F.col("cells.shingle").alias("shingles"), F.col("cells.pivot").alias("pivots"))
+    member = saved(cells.groupBy("pivot", "doc_id", "n").agg(F.max(F.col("component") != F.col("low")).alias("outside")))
+    blocks = lambda rows, n: F.greatest(F.lit(1), F.ceil(rows / BLOCK), F.ceil(n / BLOCK_SHINGLES)).cast("int")
+    sizes = member.groupBy("pivot").agg(
+        blocks(F.count("*"), F.sum("n")).alias("rights"), blocks(F.count_if("outside"), F.sum(F.when(F.col("outside"), F.col("n")).otherwise(0))).alias("lefts"))
+    member = member.drop("n").join(sizes, "pivot")
     place = lambda blocks: F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    right = member.select("pivot", "doc_id", F.lit(False).alias("left"), every("lefts").alias("i"), place("rights").alias("j"))
-    left = member.filter("outside").select("pivot", "doc_id", F.lit(True).alias("left"), place("lefts").alias("i"), every("rights").alias("j"))
-    return right.unionByName(left).join(docs, "doc_id").groupBy("pivot", "i", "j").applyInPandas(_possible, "a long, b long").distinct()
+    right = member.select("pivot", "doc_id", "outside", F.lit(False).alias("left"), every("lefts").alias("i"), place("rights").alias("j"))
+    left = member.filter("outside").select("pivot", "doc_id", "outside", F.lit(True).alias("left"), place("lefts").alias("i"), every("rights").alias("j"))
+    possible = right.unionByName(left).join(docs, "doc_id").groupBy("pivot", "i", "j").applyInPandas(_possible, "doc_id long, component long, pivot long, i int, j int")
+    block = (F.col("i").cast("long") * (1 << 31) + F.col("j")).alias("part")
+    return linked_in_cells(documents.withColumnRenamed("doc_id", "row"), possible.select("pivot", block, F.col("doc_id").alias("row"), "component"), SIMILAR_PERCENT)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

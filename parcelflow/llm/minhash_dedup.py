@@ -89,7 +89,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["row", "doc_id", "text", *_COPIES, "bands"])
 
 
-def similar(sets: list[np.ndarray]) -> np.ndarray:
+def similar(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
     """Which pairs of different sets reach the similarity, as a square matrix."""
     size = np.array([len(s) for s in sets])
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -106,13 +106,13 @@ def similar(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), 4096), np.float32)
         has[row[a:b], column[a:b] - at] = 1
         common += (has @ has.T).astype(np.int64)
-    return 100 * common >= SIMILAR_PERCENT * (size[:, None] + size[None, :] - common)
+    return 100 * common >= percent * (size[:, None] + size[None, :] - common)
 
 
-def _links(nodes: list[int], groups: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def _links(nodes: list[int], groups: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the similar documents of a cell, one for each document at most."""
     groups = np.array(groups)
-    near = similar(sets) & (groups[:, None] != groups[None, :])
+    near = similar(sets, percent) & (groups[:, None] != groups[None, :])
     np.fill_diagonal(near, True)
     label, last = np.arange(len(sets)), None
     while last is None or (label != last).any():
@@ -121,8 +121,8 @@ def _links(nodes: list[int], groups: list[int], sets: list[np.ndarray]) -> Itera
         yield nodes[i], nodes[label[i]]
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each cell; the rows of a cell follow each other."""
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within each cell; the rows of a cell follow each other, and so do those of a document given several times."""
     cell, nodes, groups, sets = None, [], [], []
 
     def table(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -134,19 +134,24 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [part.column(name).to_pylist() for name in ("pivot", "part", "row", "component")]
         for i, (pivot, place, node, group) in enumerate(zip(*columns)):
             if (pivot, place) != cell:
-                out += _links(nodes, groups, sets) if len(nodes) > 1 else ()
+                out += _links(nodes, groups, sets, percent) if len(nodes) > 1 else ()
                 cell, nodes, groups, sets = (pivot, place), [], [], []
+            elif node == nodes[-1]:
+                continue
             nodes.append(node)
             groups.append(group)
             sets.append(shingles[first[i] : first[i + 1]])
         yield table(out)
-    yield table(list(_links(nodes, groups, sets)) if len(nodes) > 1 else [])
+    yield table(list(_links(nodes, groups, sets, percent)) if len(nodes) > 1 else [])
 
 
-def _linked(docs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Links (a, b) between documents of the same cell (pivot, part) and different components."""
+def linked_in_cells(docs: DataFrame, cells: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Links (a, b) that connect similar documents of the same cell (pivot, part) and different components.
+
+    A cell gives at most one link for each of its documents, however many are similar.
+    """
     rows = docs.select("row", "text").join(small(saved(cells)), "row").select("pivot", "part", "row", "component", "text")
-    return saved(rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part").mapInArrow(_compare, "a long, b long"))
+    return saved(rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "row").mapInArrow(lambda batches: _compare(batches, percent), "a long, b long"))
 
 
 def _parts(size: F.Column, shingles: F.Column) -> F.Column:
@@ -164,7 +169,7 @@ def _all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     place = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
     others = members.filter("row <> pivot").join(small(sizes), "pivot").select("pivot", place.alias("part"), "row")
     own = sizes.select("pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("pivot").alias("row"))
-    links = _linked(docs, others.unionByName(own).withColumn("component", F.col("row")))
+    links = linked_in_cells(docs, others.unionByName(own).withColumn("component", F.col("row")))
 
     split = sizes.filter("parts > 1")
     if not split.limit(1).count():
@@ -180,7 +185,7 @@ def _all_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     rest = open_.join(small(saved(several)), "bucket").withColumn("place", place)
     rest = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     pair = F.least("place", "other") * F.col("parts").cast("long") + F.greatest("place", "other")
-    return links.unionByName(_linked(docs, rest.select(F.col("bucket").alias("pivot"), pair.alias("part"), "row", "component")))
+    return links.unionByName(linked_in_cells(docs, rest.select(F.col("bucket").alias("pivot"), pair.alias("part"), "row", "component")))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -58,6 +58,24 @@ def test_similar_groups_equal_brute_force(spark, texts):
     assert similar_groups(df.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_connected_by_few_links(spark, monkeypatch):
+    # Made-up texts: each five words of the common text are also a document, which is the pivot of their region and similar to none.
+    rng = random.Random(9)
+    common = _words(rng, 100).split()
+    rows = [(i, " ".join(common[i : i + 5])) for i in range(96)]
+    rows += [(96 + i, f"{' '.join(common)} {_words(rng, 2)}") for i in range(60)]
+    used = []
+
+    def counted(links):
+        used.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr("parcelflow.llm.jaccard_join.components", counted)
+    groups = {r["doc_id"]: r["component_id"] for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups == {i: min(i, 96) for i in range(156)}
+    assert max(used) <= 2 * len(rows)
+
+
 def test_one_row_of_each_group_is_kept(spark):
     rng = random.Random(8)
     a, b, c, d = (_words(rng, 40) for _ in range(4))
